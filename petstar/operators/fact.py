@@ -43,7 +43,8 @@ def build_fact(
     member hashes are not unique) are joined on their columns instead. Every
     row gets exactly one id per dimension. ``date_id`` is the calendar smart
     key of the date, so undated rows leave here. ``sale_id`` numbers rows by
-    ``source_file``, then ``source_row_id`` with nulls first.
+    ``source_file``, then ``source_row_id`` with nulls first, then the other
+    fact columns.
     """
     exact = set(exact_dimensions)
     passthrough = []
@@ -66,8 +67,11 @@ def build_fact(
     for spec in HASHED_DIMENSIONS:
         rows = _attach_id(rows, dims[spec.name], spec, spec.name in exact)
     rows = rows.select(*[c for c in FACT_COLUMNS if c != "sale_id"])
+    # Rows equal in file and row number are ordered by their other columns,
+    # so the numbering is reproducible; identical rows are interchangeable.
+    tie_break = [F.col(c).asc_nulls_last() for c in FACT_COLUMNS[2:-1]]
     return dense_number(
         rows,
         "sale_id",
-        [F.col("source_file").asc_nulls_last(), F.col("source_row_id").asc_nulls_first()],
+        [F.col("source_file").asc_nulls_last(), F.col("source_row_id").asc_nulls_first(), *tie_break],
     ).select(*FACT_COLUMNS)

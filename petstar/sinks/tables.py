@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 REPLACE = "r"
 APPEND = "a"
+BATCH = "b"
 COMMIT_MARKER = "_SUCCESS"
 
 
@@ -55,12 +56,23 @@ class TableStore:
             if not status.isDirectory():
                 continue
             name = status.getPath().getName()
-            if name[:2] not in (REPLACE + "-", APPEND + "-"):
+            if name[:2] not in (REPLACE + "-", APPEND + "-", BATCH + "-"):
                 continue
             if fs.exists(status.getPath().suffix("/" + COMMIT_MARKER)):
                 names.append(name)
         return sorted(names, key=lambda n: n.split("-")[1])
 
+    def _batch_versions(self, table: str) -> dict[int, str]:
+        """Per stream batch id, its first committed attempt."""
+        chosen: dict[int, str] = {}
+        for name in self._versions(table):
+            if name.startswith(BATCH + "-"):
+                _, batch_id, stamp, _ = name.split("-")
+                current = chosen.get(int(batch_id))
+                if current is None or stamp < current.split("-")[2]:
+                    chosen[int(batch_id)] = name
+        return chosen
+
     def table_path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
@@ -84,10 +96,11 @@ class TableStore:
 
     # -- public API ----------------------------------------------------------
     def current_paths(self, table: str) -> list[str]:
-        versions = self._versions(table)
+        versions = [v for v in self._versions(table) if not v.startswith(BATCH + "-")]
         replaces = [i for i, v in enumerate(versions) if v.startswith(REPLACE + "-")]
         start = replaces[-1] if replaces else 0
-        return [f"{self.table_path(table)}/{v}" for v in versions[start:]]
+        batches = [name for _, name in sorted(self._batch_versions(table).items())]
+        return [f"{self.table_path(table)}/{v}" for v in versions[start:] + batches]
 
     def exists(self, table: str) -> bool:
         return bool(self.current_paths(table))
@@ -111,6 +124,17 @@ class TableStore:
         self._write(df, path, None)
         return path
 
+    def append_batch(self, df: DataFrame, table: str, batch_id: int) -> bool:
+        """Append the output of stream batch ``batch_id`` exactly once: a
+        replayed batch whose output is already committed is skipped, and an
+        attempt that stopped before its commit is never read."""
+        if batch_id in self._batch_versions(table):
+            return False
+        stamp = f"{time.time_ns():020d}"
+        path = f"{self.table_path(table)}/{BATCH}-{batch_id:012d}-{stamp}-{uuid.uuid4().hex[:8]}"
+        self._write(df, path, None)
+        return True
+
     def create_empty(self, table: str, schema: T.StructType) -> str:
         """A committed, empty, typed table (replacing any previous content)."""
         empty = self.spark.createDataFrame([], schema)
