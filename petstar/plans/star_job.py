@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petstar.operators.checks import contract_violations, staging_schema_check
-from petstar.operators.dimensions import DIMENSIONS, HASHED_DIMENSIONS, build_dimension, date_dimension, shared_member_hashes
+from petstar.operators.dimensions import DIMENSIONS, HASHED_DIMENSIONS, build_dimension, date_dimension, dimensions_with_shared_hashes
 from petstar.operators.fact import build_fact
 from petstar.operators.mart import Star
 from petstar.operators.reports import all_reports, product_totals
@@ -90,7 +90,7 @@ def build_and_write_star(flat: DataFrame, store: TableStore) -> Star:
         dims[spec.name] = store.read(spec.table)
     store.replace(date_dimension(flat), "dim_date")
     dims["date"] = store.read("dim_date")
-    exact = [spec.name for spec in HASHED_DIMENSIONS if not shared_member_hashes(dims[spec.name], spec).isEmpty()]
+    exact = dimensions_with_shared_hashes(dims, HASHED_DIMENSIONS)
     store.replace(build_fact(flat, dims, exact), "fact_sales")
     return read_star(store)
 
