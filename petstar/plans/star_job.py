@@ -19,6 +19,7 @@ stop leaves exactly the tables of one uninterrupted run.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -81,15 +82,35 @@ def load_staging(load: CsvLoad, store: TableStore) -> DataFrame:
     return store.read(STAGING_TABLE)
 
 
-def build_and_write_star(flat: DataFrame, store: TableStore) -> Star:
-    """Build the seven dimensions and the fact, writing each; returns the
-    star as stored."""
-    dims: dict[str, DataFrame] = {}
-    for spec in DIMENSIONS:
-        store.replace(build_dimension(flat, spec), spec.table)
-        dims[spec.name] = store.read(spec.table)
+# Independent tables are built by concurrent Spark jobs submitted from driver
+# threads, so their many short stages overlap instead of queueing.
+PARALLEL_TABLES = 8
+
+
+def _in_parallel(tasks: dict[str, object]) -> dict[str, object]:
+    """Run the zero-argument callables concurrently; results by name. The
+    first failure is raised after all have finished."""
+    with ThreadPoolExecutor(max_workers=min(PARALLEL_TABLES, max(1, len(tasks)))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
+def _write_dimension(flat: DataFrame, spec, store: TableStore) -> DataFrame:
+    store.replace(build_dimension(flat, spec), spec.table)
+    return store.read(spec.table)
+
+
+def _write_date_dimension(flat: DataFrame, store: TableStore) -> DataFrame:
     store.replace(date_dimension(flat), "dim_date")
-    dims["date"] = store.read("dim_date")
+    return store.read("dim_date")
+
+
+def build_and_write_star(flat: DataFrame, store: TableStore) -> Star:
+    """Build the seven dimensions (concurrently) and then the fact, writing
+    each; returns the star as stored."""
+    tasks = {spec.name: (lambda spec=spec: _write_dimension(flat, spec, store)) for spec in DIMENSIONS}
+    tasks["date"] = lambda: _write_date_dimension(flat, store)
+    dims: dict[str, DataFrame] = _in_parallel(tasks)
     exact = dimensions_with_shared_hashes(dims, HASHED_DIMENSIONS)
     store.replace(build_fact(flat, dims, exact), "fact_sales")
     return read_star(store)
@@ -112,16 +133,21 @@ def write_reports(star: Star, store: TableStore) -> DataFrame:
     """Compute, contract-check and write the six reports; returns the
     recorded violation counts as stored."""
     totals = product_totals(star.fact).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def checked_write(name: str, report: DataFrame):
+        spec = REPORT_BY_NAME[name]
+        report = report.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            violations = contract_violations(report, spec).first()
+            store.replace(report, name, sort_key=spec.sort_key)
+            return violations
+        finally:
+            report.unpersist()
+
     try:
-        counts = []
-        for name, report in all_reports(star, totals).items():
-            spec = REPORT_BY_NAME[name]
-            report = report.persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                counts.append(contract_violations(report, spec).first())
-                store.replace(report, name, sort_key=spec.sort_key)
-            finally:
-                report.unpersist()
+        reports = all_reports(star, totals)
+        done = _in_parallel({name: (lambda n=name, r=report: checked_write(n, r)) for name, report in reports.items()})
+        counts = [done[name] for name in reports]
     finally:
         totals.unpersist()
     spark = star.fact.sparkSession
