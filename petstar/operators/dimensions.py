@@ -9,7 +9,6 @@ last). One generic builder serves every dimension; the specs below are data.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -162,14 +161,3 @@ def shared_member_hashes(dim: DataFrame, spec: DimensionSpec) -> DataFrame:
     hash collides. The fact uses an exact column join when it is not empty."""
     return member_lookup(dim, spec).groupBy(*member_hash_names(spec.name)).count().where("count > 1")
 
-
-def dimensions_with_shared_hashes(dims: dict[str, DataFrame], specs: list[DimensionSpec]) -> list[str]:
-    """Names of the dimensions in ``specs`` whose member hashes collide, found
-    by one job over all of them (at most one row per dimension reaches the
-    driver)."""
-    parts = [
-        shared_member_hashes(dims[spec.name], spec).select(F.lit(spec.name).alias("dimension")).limit(1)
-        for spec in specs
-    ]
-    found = reduce(DataFrame.unionByName, parts).collect()
-    return sorted({row.dimension for row in found})

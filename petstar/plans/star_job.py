@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petstar.operators.checks import contract_violations, staging_schema_check
-from petstar.operators.dimensions import DIMENSIONS, HASHED_DIMENSIONS, build_dimension, date_dimension, dimensions_with_shared_hashes
+from petstar.operators.dimensions import DIMENSIONS, build_dimension, date_dimension, shared_member_hashes
 from petstar.operators.fact import build_fact
 from petstar.operators.mart import Star
 from petstar.operators.reports import all_reports, product_totals
@@ -95,14 +95,17 @@ def _in_parallel(tasks: dict[str, object]) -> dict[str, object]:
         return {name: future.result() for name, future in futures.items()}
 
 
-def _write_dimension(flat: DataFrame, spec, store: TableStore) -> DataFrame:
+def _write_dimension(flat: DataFrame, spec, store: TableStore) -> tuple[DataFrame, bool]:
+    """Write one dimension; also tells whether its member hashes collide (the
+    fact then joins it on its columns)."""
     store.replace(build_dimension(flat, spec), spec.table)
-    return store.read(spec.table)
+    dim = store.read(spec.table)
+    return dim, spec.hashed and not shared_member_hashes(dim, spec).isEmpty()
 
 
-def _write_date_dimension(flat: DataFrame, store: TableStore) -> DataFrame:
+def _write_date_dimension(flat: DataFrame, store: TableStore) -> tuple[DataFrame, bool]:
     store.replace(date_dimension(flat), "dim_date")
-    return store.read("dim_date")
+    return store.read("dim_date"), False
 
 
 def build_and_write_star(flat: DataFrame, store: TableStore) -> Star:
@@ -110,8 +113,9 @@ def build_and_write_star(flat: DataFrame, store: TableStore) -> Star:
     each; returns the star as stored."""
     tasks = {spec.name: (lambda spec=spec: _write_dimension(flat, spec, store)) for spec in DIMENSIONS}
     tasks["date"] = lambda: _write_date_dimension(flat, store)
-    dims: dict[str, DataFrame] = _in_parallel(tasks)
-    exact = dimensions_with_shared_hashes(dims, HASHED_DIMENSIONS)
+    built = _in_parallel(tasks)
+    dims: dict[str, DataFrame] = {name: dim for name, (dim, _) in built.items()}
+    exact = sorted(name for name, (_, collides) in built.items() if collides)
     store.replace(build_fact(flat, dims, exact), "fact_sales")
     return read_star(store)
 

@@ -29,6 +29,7 @@ def spark():
         SparkSession.builder.master("local[*]")
         .appName("petstar-tests")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.ui.enabled", "false")
