@@ -77,6 +77,15 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int
     return prints.join(named, "fp").select("doc_id", "fp", "component_id")
 
 
+def keep_first_of_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+    """``docs`` without near copies: of each group, the document with the smallest
+    doc_id stays. Documents with a null doc_id stay if no other one is in their
+    group. Rows with the same doc_id are one document and stay or go together."""
+    groups = near_duplicate_groups(docs, shingle_words, max_bits)
+    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("__kept")).distinct()
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["__kept"]), "left_semi")
+
+
 def _cell_masks(max_bits: int) -> list[int]:
     """Bit masks that keep half of the axis groups, for each choice of them."""
     groups = 2 * max_bits or 1
