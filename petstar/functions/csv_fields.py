@@ -48,6 +48,11 @@ def split_record(record: Column) -> Column:
     return F.from_csv(record, RAW_SCHEMA, CSV_OPTIONS)
 
 
+def field_count(record: Column) -> Column:
+    """How many fields a record has: the commas outside of quotes, and one."""
+    return F.size(F.split(F.regexp_replace(record, '"[^"]*"', ""), ","))
+
+
 def convert(raw: Column, data_type: T.DataType) -> Column:
     """Text -> staging type; null when absent or when it does not parse."""
     if isinstance(data_type, T.StringType):
@@ -67,10 +72,11 @@ def typed_fields(raw_struct: str) -> list[Column]:
     return [convert(F.col(f"{raw_struct}.`{c}`"), STAGING_TYPES[c]).alias(c) for c in CSV_COLUMNS]
 
 
-def first_failure(raw_struct: str) -> tuple[Column, Column]:
+def first_failure(raw_struct: str, fields: str) -> tuple[Column, Column]:
     """(column name, raw text) of the first field, in header order, that is
     present but does not parse; both null when the record is clean. A record
-    with more fields than columns fails on the overflow."""
+    that ends early, by its number of fields, fails on its first missing column
+    without text. One that goes on fails on the last column, with what follows."""
     names, values = [], []
     for c in CSV_COLUMNS:
         raw = F.col(f"{raw_struct}.`{c}`")
@@ -81,6 +87,8 @@ def first_failure(raw_struct: str) -> tuple[Column, Column]:
         names.append(F.when(failed, F.lit(c)))
         values.append(F.when(failed, raw))
     extra = F.col(f"{raw_struct}.`{OVERFLOW}`")
-    names.append(F.when(extra.isNotNull(), F.lit(OVERFLOW)))
-    values.append(F.when(extra.isNotNull(), extra))
+    count, columns = F.col(fields), F.array(*map(F.lit, CSV_COLUMNS))
+    names.append(F.when(count < len(CSV_COLUMNS), F.get(columns, count)))
+    names.append(F.when(count > len(CSV_COLUMNS), F.lit(CSV_COLUMNS[-1])))
+    values.append(F.when(count > len(CSV_COLUMNS), F.coalesce(extra, F.lit(""))))
     return F.coalesce(*names), F.coalesce(*values)

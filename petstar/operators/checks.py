@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petstar.functions.keys import member_hash, member_hash_names
-from petstar.functions.money import exact_sum
+from petstar.functions.money import TOTAL, exact_sum
 from petstar.operators.dimensions import CUSTOMER, HASHED_DIMENSIONS, PRODUCT, SELLER, DimensionSpec
 from petstar.operators.mart import Star
 from petstar.schemas import STAGING_COLUMNS, STAGING_NAMES, ReportSpec
@@ -25,7 +25,7 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 
 def _count_nulls(c: str) -> Column:
-    return F.sum(F.when(F.col(c).isNull(), 1).otherwise(0)).cast("long")
+    return F.count_if(F.col(c).isNull())
 
 
 # -- staging ------------------------------------------------------------------
@@ -300,7 +300,7 @@ def contract_violations(report: DataFrame, spec: ReportSpec) -> DataFrame:
 
 def _money_total(c: str) -> Column:
     """Exact sum of a double column holding two-decimal amounts, as double."""
-    return exact_sum(F.col(c)).cast("double")
+    return F.sum(F.col(c).cast(TOTAL)).cast("double")
 
 
 def totals_reconciliation(star: Star, reports: dict[str, DataFrame]) -> DataFrame:

@@ -30,7 +30,7 @@ def _attach_id(rows: DataFrame, dim: DataFrame, spec: DimensionSpec, exact: bool
     return rows.join(member_lookup(dim, spec), hashes).drop(*hashes)
 
 
-def build_fact(
+def fact_rows(
     flat: DataFrame,
     dims: Mapping[str, DataFrame],
     exact_dimensions: Iterable[str] = (),
@@ -47,12 +47,13 @@ def build_fact(
     fact columns.
     """
     exact = set(exact_dimensions)
+    specs = [spec for spec in HASHED_DIMENSIONS if spec.name in dims]
     passthrough = []
-    for spec in HASHED_DIMENSIONS:
+    for spec in specs:
         if spec.name in exact:
             passthrough.extend(c for c in spec.columns if c not in passthrough)
     hash_cols = []
-    for spec in HASHED_DIMENSIONS:
+    for spec in specs:
         if spec.name not in exact:
             hash_cols.extend(member_hash(spec.columns, spec.name))
     rows = flat.where(F.col("sale_date").isNotNull()).select(
@@ -64,9 +65,20 @@ def build_fact(
         F.col("sale_quantity").cast("int").alias("sale_quantity"),
         F.col("sale_total_price").cast("double").alias("sale_total_price"),
     )
-    for spec in HASHED_DIMENSIONS:
+    for spec in specs:
         rows = _attach_id(rows, dims[spec.name], spec, spec.name in exact)
-    rows = rows.select(*[c for c in FACT_COLUMNS if c != "sale_id"])
+    return rows
+
+
+def build_fact(
+    flat: DataFrame,
+    dims: Mapping[str, DataFrame],
+    exact_dimensions: Iterable[str] = (),
+) -> DataFrame:
+    """``fact_rows`` with all dimensions, numbered. ``sale_id`` numbers rows by
+    ``source_file``, then ``source_row_id`` with nulls first, then the other
+    fact columns."""
+    rows = fact_rows(flat, dims, exact_dimensions).select(*[c for c in FACT_COLUMNS if c != "sale_id"])
     # Rows equal in file and row number are ordered by their other columns,
     # so the numbering is reproducible; identical rows are interchangeable.
     tie_break = [F.col(c).asc_nulls_last() for c in FACT_COLUMNS[2:-1]]

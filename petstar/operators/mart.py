@@ -15,13 +15,13 @@ class Star:
     """The star tables as DataFrames (built in the run, or read as stored)."""
 
     fact: DataFrame
-    customer: DataFrame
-    seller: DataFrame
-    supplier: DataFrame
-    store: DataFrame
-    product_category: DataFrame
-    product: DataFrame
-    date: DataFrame
+    customer: DataFrame | None = None
+    seller: DataFrame | None = None
+    supplier: DataFrame | None = None
+    store: DataFrame | None = None
+    product_category: DataFrame | None = None
+    product: DataFrame | None = None
+    date: DataFrame | None = None
 
     def tables(self) -> dict[str, DataFrame]:
         return {

@@ -178,6 +178,16 @@ def rating_sales_correlation(star: Star, totals: DataFrame | None = None) -> Dat
     return correlation_from_moments(moments, "rating_sales_correlation")
 
 
+def flat_sales_correlation(flat: DataFrame) -> DataFrame:
+    """The same from the dated staging rows, which state the rating themselves."""
+    quantity = F.col("sale_quantity").cast("long")
+    per_rating = flat.where("sale_date IS NOT NULL AND product_rating IS NOT NULL").groupBy("product_rating").agg(
+        F.count(quantity).alias("n"), F.sum(quantity).alias("total"), F.sum(quantity * quantity).alias("squares")
+    )
+    moments = per_rating.agg(*moment_sums(scaled_rating(F.col("product_rating")), *map(F.col, ("n", "total", "squares"))))
+    return correlation_from_moments(moments, "rating_sales_correlation")
+
+
 def product_quality(star: Star, totals: DataFrame | None = None) -> DataFrame:
     """Per product with the global correlation on every row; the correlation
     is a one-row scalar subquery, not a value collected to the driver."""
@@ -209,3 +219,14 @@ def all_reports(star: Star, totals: DataFrame | None = None) -> dict[str, DataFr
         REPORT_SUPPLIER_SALES.name: supplier_sales(star),
         REPORT_PRODUCT_QUALITY.name: product_quality(star, totals),
     }
+
+
+#: The function that makes each report from a star.
+REPORT_OF = {
+    REPORT_PRODUCT_SALES.name: product_sales,
+    REPORT_CUSTOMER_SALES.name: customer_sales,
+    REPORT_TIME_SALES.name: time_sales,
+    REPORT_STORE_SALES.name: store_sales,
+    REPORT_SUPPLIER_SALES.name: supplier_sales,
+    REPORT_PRODUCT_QUALITY.name: product_quality,
+}

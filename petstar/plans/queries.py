@@ -18,7 +18,7 @@ from petstar.functions.keys import content_key
 from petstar.operators import checks
 from petstar.operators.dimensions import BY_NAME, HASHED_DIMENSIONS, build_dimension, date_dimension, members
 from petstar.operators.mart import build_mart
-from petstar.operators.reports import all_reports, rating_sales_correlation as correlation_of
+from petstar.operators.reports import flat_sales_correlation
 from petstar.plans import star_job, table_jobs
 from petstar.schemas import REPORT_BY_NAME, REPORT_TIME_SALES
 from petstar.session import new_run_folder
@@ -232,8 +232,8 @@ def report_contract_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
 # -- reports ------------------------------------------------------------------
 
 def _report(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
-    star, store = _built_star(spark, sf_dir, name)
-    report = all_reports(star)[name]
+    store = _store(spark, name)
+    report = star_job.single_report(_flat(spark, sf_dir), name, store)
     store.replace(report, name, sort_key=REPORT_BY_NAME[name].sort_key)
     return store.read(name)
 
@@ -263,19 +263,17 @@ def report_product_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def rating_sales_correlation(spark: SparkSession, sf_dir: str) -> DataFrame:
-    star, _ = _built_star(spark, sf_dir, "correlation")
-    return correlation_of(star)
+    return flat_sales_correlation(_flat(spark, sf_dir))
 
 
 def report_sorted_layout(spark: SparkSession, sf_dir: str) -> DataFrame:
-    star, store = _built_star(spark, sf_dir, "layout")
-    return table_jobs.sorted_layout(all_reports(star)[REPORT_TIME_SALES.name], store)
+    store = _store(spark, "layout")
+    return table_jobs.sorted_layout(star_job.single_report(_flat(spark, sf_dir), REPORT_TIME_SALES.name, store), store)
 
 
 def report_append_write(spark: SparkSession, sf_dir: str) -> DataFrame:
-    star, _ = _built_star(spark, sf_dir, "append")
-    report = all_reports(star)[REPORT_TIME_SALES.name]
-    return table_jobs.append_twice(report, _store(spark, "append-target"))
+    store = _store(spark, "append")
+    return table_jobs.append_twice(star_job.single_report(_flat(spark, sf_dir), REPORT_TIME_SALES.name, store), store)
 
 
 # -- delivered CSV files ------------------------------------------------------

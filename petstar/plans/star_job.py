@@ -27,14 +27,14 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petstar.operators.checks import contract_violations, staging_schema_check
-from petstar.operators.dimensions import DIMENSIONS, build_dimension, date_dimension, shared_member_hashes
-from petstar.operators.fact import build_fact
+from petstar.operators.checks import contract_violations
+from petstar.operators.dimensions import CUSTOMER, DIMENSIONS, PRODUCT, STORE, SUPPLIER, build_dimension, date_dimension, shared_member_hashes
+from petstar.operators.fact import build_fact, fact_rows
 from petstar.operators.mart import Star
-from petstar.operators.reports import all_reports, product_totals
-from petstar.schemas import REPORT_BY_NAME, REPORTS, STAGING_NAMES
+from petstar.operators.reports import REPORT_OF, all_reports, product_totals
+from petstar.schemas import REPORT_BY_NAME, REPORTS, STAGING_COLUMNS, STAGING_NAMES
 from petstar.sinks.tables import TableStore
-from petstar.sources.csv_records import CsvLoad, accepted_rows, rejected_files
+from petstar.sources.csv_records import LOADED_TABLE, CsvLoad, accepted_rows, file_names, rejected_files
 from petstar.sources.staging import to_flat
 
 DIMENSION_TABLES = [d.table for d in DIMENSIONS] + ["dim_date"]
@@ -59,9 +59,14 @@ class StarRun:
 
 
 def check_staging(staging: DataFrame) -> None:
-    bad = staging_schema_check(staging).where(~F.col("ok")).select("column_name").collect()
+    """Types are compared by the schema; only ``source_file`` is read, which must
+    have no nulls."""
+    found = {f.name: f.dataType for f in staging.schema.fields}
+    bad = [name for name, declared in STAGING_COLUMNS if found.get(name) != declared]
+    if "source_file" not in bad and not staging.where(F.col("source_file").isNull()).select("source_file").isEmpty():
+        bad.append("source_file")
     if bad:
-        raise StagingRejected("staging schema check failed for: " + ", ".join(r.column_name for r in bad))
+        raise StagingRejected("staging schema check failed for: " + ", ".join(bad))
 
 
 def checked_staging(raw: DataFrame) -> DataFrame:
@@ -75,10 +80,12 @@ def load_staging(load: CsvLoad, store: TableStore) -> DataFrame:
     to the staging table (replacing both); returns the staging table."""
     parsed = load.parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        store.replace(rejected_files(parsed).coalesce(1), QUARANTINE_TABLE)
+        store.replace(rejected_files(parsed), QUARANTINE_TABLE)
         store.replace(accepted_rows(parsed, store.read(QUARANTINE_TABLE)), STAGING_TABLE)
     finally:
         parsed.unpersist()
+    # A stream that goes on with this table must know what it holds now.
+    store.replace(file_names(store.read(STAGING_TABLE)), LOADED_TABLE)
     return store.read(STAGING_TABLE)
 
 
@@ -108,6 +115,26 @@ def _write_date_dimension(flat: DataFrame, store: TableStore) -> tuple[DataFrame
     return store.read("dim_date"), False
 
 
+#: The hashed dimensions that each report shows.
+SHOWN = {
+    "report_product_sales": [PRODUCT],
+    "report_customer_sales": [CUSTOMER],
+    "report_time_sales": [],
+    "report_store_sales": [STORE],
+    "report_supplier_sales": [SUPPLIER, PRODUCT],
+    "report_product_quality": [PRODUCT],
+}
+
+
+def single_report(flat: DataFrame, name: str, store: TableStore) -> DataFrame:
+    """One report as the whole job gives it, building only the dimensions that it
+    shows and no numbered fact."""
+    built = _in_parallel({spec.name: (lambda spec=spec: _write_dimension(flat, spec, store)) for spec in SHOWN[name]})
+    dims = {member: dim for member, (dim, _) in built.items()}
+    rows = fact_rows(flat, dims, [member for member, (_, collides) in built.items() if collides])
+    return REPORT_OF[name](Star(fact=rows, date=date_dimension(flat), **dims))
+
+
 def build_and_write_star(flat: DataFrame, store: TableStore) -> Star:
     """Build the seven dimensions (concurrently) and then the fact, writing
     each; returns the star as stored."""

@@ -12,17 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def _limited(df: DataFrame, max_connections: int) -> DataFrame:
-    if df.rdd.getNumPartitions() > max_connections:
-        return df.coalesce(max_connections)
-    return df
-
-
 def replace_table(df: DataFrame, url: str, table: str, properties: dict[str, str], max_connections: int = 32, batch_size: int = 10000) -> None:
-    props = {**properties, "truncate": "true", "batchsize": str(batch_size)}
-    _limited(df, max_connections).write.jdbc(url, table, mode="overwrite", properties=props)
+    props = {**properties, "truncate": "true", "batchsize": str(batch_size), "numPartitions": str(max_connections)}
+    df.write.jdbc(url, table, mode="overwrite", properties=props)
 
 
 def append_table(df: DataFrame, url: str, table: str, properties: dict[str, str], max_connections: int = 32, batch_size: int = 10000) -> None:
-    props = {**properties, "batchsize": str(batch_size)}
-    _limited(df, max_connections).write.jdbc(url, table, mode="append", properties=props)
+    props = {**properties, "batchsize": str(batch_size), "numPartitions": str(max_connections)}
+    df.write.jdbc(url, table, mode="append", properties=props)

@@ -1,15 +1,15 @@
 """A folder of Parquet tables with atomic replace and append.
 
-Each write goes to a new version folder ``<root>/<table>/<kind>-<stamp>-<tag>``
+Each write goes to a new version folder ``<root>/<table>/<number>-<kind>-<tag>``
 and becomes visible only when Spark's job commit has written its ``_SUCCESS``
-marker. A reader sees the newest committed replace version plus every
-committed append version after it. So:
+marker. Numbers rise with each version of a table. A reader sees the newest
+committed replace and every committed append after it. So:
 
-- a replace never shows a half-written table, and a stopped run's partial
-  folders (no marker) are simply never read; rerunning the job replaces them;
+- a replace never shows a half-written table, and supersedes all that was there,
+  output of streams included;
+- a stopped run's partial folders (no marker) are never read;
 - nothing is ever deleted: old versions stay until an operator removes them,
-  and the library never removes a path it was given;
-- appends add a version on top of the current content.
+  and the library never removes a path it was given.
 
 Paths go through the Hadoop file system API, so the root may be any
 cluster-shared file system.
@@ -17,7 +17,7 @@ cluster-shared file system.
 
 from __future__ import annotations
 
-import time
+import re
 import uuid
 from collections.abc import Sequence
 
@@ -28,6 +28,7 @@ REPLACE = "r"
 APPEND = "a"
 BATCH = "b"
 COMMIT_MARKER = "_SUCCESS"
+VERSION = re.compile(r"[0-9]{12}-[rab]-.+")
 
 
 class TableNotFound(LookupError):
@@ -47,31 +48,16 @@ class TableStore:
         return fs, p
 
     def _versions(self, table: str) -> list[str]:
-        """Committed version folder names of ``table``, oldest first."""
+        """Version folder names of ``table``, committed or not, oldest first."""
         fs, p = self._fs_path(self.table_path(table))
         if not fs.exists(p):
             return []
-        names = []
-        for status in fs.listStatus(p):
-            if not status.isDirectory():
-                continue
-            name = status.getPath().getName()
-            if name[:2] not in (REPLACE + "-", APPEND + "-", BATCH + "-"):
-                continue
-            if fs.exists(status.getPath().suffix("/" + COMMIT_MARKER)):
-                names.append(name)
-        return sorted(names, key=lambda n: n.split("-")[1])
-
-    def _batch_versions(self, table: str) -> dict[int, str]:
-        """Per stream batch id, its first committed attempt."""
-        chosen: dict[int, str] = {}
-        for name in self._versions(table):
-            if name.startswith(BATCH + "-"):
-                _, batch_id, stamp, _ = name.split("-")
-                current = chosen.get(int(batch_id))
-                if current is None or stamp < current.split("-")[2]:
-                    chosen[int(batch_id)] = name
-        return chosen
+        names = [status.getPath().getName() for status in fs.listStatus(p) if status.isDirectory()]
+        return sorted(filter(VERSION.fullmatch, names))
+
+    def _committed(self, table: str, version: str) -> bool:
+        fs, p = self._fs_path(f"{self.table_path(table)}/{version}/{COMMIT_MARKER}")
+        return fs.exists(p)
 
     def table_path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -90,17 +76,22 @@ class TableStore:
         names = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
         return sorted(n for n in names if self.exists(n))
 
-    def _new_version(self, table: str, kind: str) -> str:
-        stamp = f"{time.time_ns():020d}"
-        return f"{self.table_path(table)}/{kind}-{stamp}-{uuid.uuid4().hex[:8]}"
+    def _new_version(self, table: str, kind: str, label: str = "") -> str:
+        versions = self._versions(table)
+        number = int(versions[-1].split("-")[0]) + 1 if versions else 1
+        return f"{self.table_path(table)}/{number:012d}-{kind}-{label}{uuid.uuid4().hex[:8]}"
 
     # -- public API ----------------------------------------------------------
     def current_paths(self, table: str) -> list[str]:
-        versions = [v for v in self._versions(table) if not v.startswith(BATCH + "-")]
-        replaces = [i for i, v in enumerate(versions) if v.startswith(REPLACE + "-")]
-        start = replaces[-1] if replaces else 0
-        batches = [name for _, name in sorted(self._batch_versions(table).items())]
-        return [f"{self.table_path(table)}/{v}" for v in versions[start:] + batches]
+        found: dict[str, str] = {}
+        for version in reversed(self._versions(table)):
+            if self._committed(table, version):
+                _, kind, tag = version.split("-", 2)
+                # Of two attempts at one stream batch the first one counts.
+                found[tag.rsplit("-", 1)[0] if kind == BATCH else version] = version
+                if kind == REPLACE:
+                    break
+        return [f"{self.table_path(table)}/{version}" for version in sorted(found.values())]
 
     def exists(self, table: str) -> bool:
         return bool(self.current_paths(table))
@@ -124,15 +115,15 @@ class TableStore:
         self._write(df, path, None)
         return path
 
-    def append_batch(self, df: DataFrame, table: str, batch_id: int) -> bool:
-        """Append the output of stream batch ``batch_id`` exactly once: a
-        replayed batch whose output is already committed is skipped, and an
-        attempt that stopped before its commit is never read."""
-        if batch_id in self._batch_versions(table):
+    def append_batch(self, df: DataFrame, table: str, stream: str, batch_id: int) -> bool:
+        """Append the output of a stream's batch exactly once. ``stream`` is an id
+        that the stream keeps over restarts and shares with no other, as batch
+        numbers begin anew with each stream. A replayed batch whose output is
+        already committed is skipped."""
+        label = f"{stream}-{batch_id}-"
+        if any(v.split("-", 1)[1].startswith(f"{BATCH}-{label}") and self._committed(table, v) for v in self._versions(table)):
             return False
-        stamp = f"{time.time_ns():020d}"
-        path = f"{self.table_path(table)}/{BATCH}-{batch_id:012d}-{stamp}-{uuid.uuid4().hex[:8]}"
-        self._write(df, path, None)
+        self._write(df, self._new_version(table, BATCH, label), None)
         return True
 
     def create_empty(self, table: str, schema: T.StructType) -> str:

@@ -19,10 +19,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from petstar.functions.csv_fields import first_failure, split_record, typed_fields
+from petstar.functions.csv_fields import field_count, first_failure, split_record, typed_fields
 from petstar.schemas import STAGING_NAMES
 
-_RAW = "__raw"
+_RAW, _FIELDS = "__raw", "__fields"
+#: Names of the files that the staging table holds.
+LOADED_TABLE = "loaded_files"
 
 
 @dataclass
@@ -43,8 +45,9 @@ def parse_records(records: DataFrame) -> DataFrame:
         F.col("file_name").alias("source_file"),
         "record_no",
         split_record(F.col("record")).alias(_RAW),
+        field_count(F.col("record")).alias(_FIELDS),
     )
-    bad_column, bad_value = first_failure(_RAW)
+    bad_column, bad_value = first_failure(_RAW, _FIELDS)
     return split.select(
         "source_file",
         "record_no",
@@ -77,6 +80,10 @@ def accepted_rows(parsed: DataFrame, rejected: DataFrame) -> DataFrame:
     return kept.select(*STAGING_NAMES)
 
 
+def file_names(staging: DataFrame) -> DataFrame:
+    return staging.select(F.col("source_file").alias("file_name")).distinct()
+
+
 def load_csv_records(records: DataFrame) -> CsvLoad:
     parsed = parse_records(records)
     rejected = rejected_files(parsed)

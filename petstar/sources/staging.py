@@ -34,12 +34,7 @@ def to_flat(staging: DataFrame) -> DataFrame:
     out = []
     for field in STAGING_SCHEMA.fields:
         c = F.col(field.name)
-        if field.name == "source_file":
-            checked = F.when(
-                F.assert_true(c.isNotNull(), F.lit("staging row with null source_file")).isNull(), c
-            )
-            out.append(checked.alias(field.name))
-        elif field.name in DOUBLE_COLUMNS:
+        if field.name in DOUBLE_COLUMNS:
             out.append(c.cast("double").alias(field.name))
         elif field.name in DATE_COLUMNS:
             out.append(F.to_date(c).alias(field.name))
@@ -47,7 +42,9 @@ def to_flat(staging: DataFrame) -> DataFrame:
             out.append(c.cast("int").alias(field.name))
         else:
             out.append(c)
-    return staging.select(*out)
+    # As a filter, the check holds whichever columns are read.
+    named = F.assert_true(F.col("source_file").isNotNull(), F.lit("staging row with null source_file")).isNull()
+    return staging.where(named).select(*out)
 
 
 def flat_sales(spark: SparkSession, staging_path: str) -> DataFrame:

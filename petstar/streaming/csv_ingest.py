@@ -7,20 +7,22 @@ each micro-batch goes through the same parsing and whole-file rejection as the
 batch load and is appended to the staging table, rejected files to the
 quarantine table.
 
-Exactly once: the stream's checkpoint assigns every landing file to one batch
-id, replayed unchanged after a restart, and the table store keeps only the
-first committed output of each batch id. A file already present in the
-staging table is not loaded again even if it lands a second time.
+Exactly once: the stream's checkpoint assigns every landing file to one batch,
+replayed unchanged after a restart, and the table store keeps only the first
+committed output of each batch of each stream. The names of loaded files are kept
+in a small table of their own; a file named there is not loaded again, even if it
+lands a second time or comes by another stream.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from petstar.sinks.tables import TableNotFound, TableStore
-from petstar.sources.csv_records import accepted_rows, parse_records, rejected_files
+from petstar.sources.csv_records import LOADED_TABLE, accepted_rows, file_names, parse_records, rejected_files
 
 RECORDS_SCHEMA = "file_name string, record_no bigint, record string"
 STAGING_TABLE = "staging_sales"
@@ -29,12 +31,17 @@ QUARANTINE_TABLE = "quarantine_files"
 
 def _loaded_files(store: TableStore) -> DataFrame | None:
     try:
-        return store.read(STAGING_TABLE).select(F.col("source_file").alias("file_name")).distinct()
+        return store.read(LOADED_TABLE).distinct()
     except TableNotFound:
         return None
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, store: TableStore) -> None:
+def stream_id(spark: SparkSession, checkpoint_location: str) -> str:
+    """The id that a started stream keeps in its checkpoint."""
+    return json.loads(spark.read.text(f"{checkpoint_location}/metadata").first()[0])["id"].replace("-", "")
+
+
+def ingest_batch(batch: DataFrame, batch_id: int, store: TableStore, stream: str) -> None:
     """Load one micro-batch of records; files loaded before are skipped."""
     loaded = _loaded_files(store)
     if loaded is not None:
@@ -43,8 +50,11 @@ def ingest_batch(batch: DataFrame, batch_id: int, store: TableStore) -> None:
     try:
         rejected = rejected_files(parsed).persist()
         try:
-            store.append_batch(rejected, QUARANTINE_TABLE, batch_id)
-            store.append_batch(accepted_rows(parsed, rejected), STAGING_TABLE, batch_id)
+            store.append_batch(rejected, QUARANTINE_TABLE, stream, batch_id)
+            accepted = accepted_rows(parsed, rejected)
+            store.append_batch(accepted, STAGING_TABLE, stream, batch_id)
+            # Last, so that a batch stopped before is not taken for loaded.
+            store.append_batch(file_names(accepted), LOADED_TABLE, stream, batch_id)
         finally:
             rejected.unpersist()
     finally:
@@ -65,7 +75,11 @@ def start_ingest(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.parquet(landing)
-    writer = stream.writeStream.foreachBatch(lambda df, batch_id: ingest_batch(df, batch_id, store)).option(
+
+    def load(df: DataFrame, batch_id: int) -> None:
+        ingest_batch(df, batch_id, store, stream_id(spark, checkpoint_location))
+
+    writer = stream.writeStream.foreachBatch(load).option(
         "checkpointLocation", checkpoint_location
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

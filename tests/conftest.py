@@ -1,18 +1,14 @@
 """Shared fixtures: one local session for the whole run, the folder of test
-tables (from ``TEST_DATA_DIR``, which must be set), and a DuckDB connection
-over a chosen table folder."""
+tables (from ``TEST_DATA_DIR``, which must be set)."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-INPUT_TABLES = ["staging_sales", "sales_csv_records", "file_arrivals"]
-
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
@@ -43,11 +39,3 @@ def spark():
         session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
     yield session
     session.stop()
-
-
-def duck_over(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in INPUT_TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con

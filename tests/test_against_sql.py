@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import duck_over
+from duck import duck_over
 from petstar.plans import queries as q
 from petstar.plans import star_job
 from petstar.plans.reference_sql import reference_sql

@@ -26,7 +26,7 @@ def test_a_file_with_one_bad_record_is_rejected_whole(spark, data_dir):
     )
     load = load_csv_records(good.unionByName(damaged))
     rejected = load.rejected.collect()
-    assert [(r.file_name, r.bad_record_no, r.bad_column) for r in rejected] == [("damaged_copy.csv", 3, "__overflow")]
+    assert [(r.file_name, r.bad_record_no, r.bad_column) for r in rejected] == [("damaged_copy.csv", 3, "supplier_country")]
     assert rejected[0].bad_value == "surplus"
     files = {r.source_file for r in load.rows.select("source_file").distinct().collect()}
     assert files == {name}
@@ -69,3 +69,17 @@ def test_whole_load_keeps_every_record_of_accepted_files(spark, data_dir):
     }
     loaded = {r.source_file: r.n for r in load.rows.groupBy("source_file").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert loaded == {f: n for f, n in per_file.items() if f not in bad}
+
+
+def test_records_with_too_few_or_too_many_fields(spark, data_dir):
+    good, _ = _one_file(spark, data_dir)
+    header = good.where("record_no = 0").first().record
+    # Made-up damaged records: cut short, empty, and with a surplus empty field.
+    full = ",".join([""] * 50)
+    records = {"short.csv": "1,Ann", "empty.csv": "", "surplus.csv": full + ",", "fine.csv": full, "quoted.csv": '1,"a, ""b""\nc"' + "," * 48}
+    rows = [row for name, record in records.items() for row in ((name, 0, header), (name, 1, record))]
+    load = load_csv_records(spark.createDataFrame(rows, "file_name string, record_no long, record string"))
+    columns = header.split(",")
+    found = {r.file_name: (r.bad_column, r.bad_value) for r in load.rejected.collect()}
+    assert found == {"short.csv": (columns[2], None), "empty.csv": (columns[1], None), "surplus.csv": (columns[-1], "")}
+    assert {r.source_file: r.customer_first_name for r in load.rows.collect()} == {"fine.csv": None, "quoted.csv": 'a, "b"\nc'}

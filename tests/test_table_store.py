@@ -31,18 +31,30 @@ def test_uncommitted_version_is_never_read(spark):
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     try:
-        spark.createDataFrame([(9,)], "v int").write.parquet(store.table_path("t") + "/r-99999999999999999999-halfdone")
+        spark.createDataFrame([(9,)], "v int").write.parquet(store.table_path("t") + "/000000000099-r-halfdone")
     finally:
         conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     assert [r.v for r in store.read("t").collect()] == [1]
 
 
-def test_batch_written_once(spark):
+def test_batches_written_once_for_each_stream(spark):
+    store = _store(spark)
+    row = lambda v: spark.createDataFrame([(v,)], "v int")
+    assert store.append_batch(row(1), "s", "one", 0)
+    assert not store.append_batch(row(1), "s", "one", 0)
+    assert store.append_batch(row(2), "s", "one", 1)
+    assert store.append_batch(row(3), "s", "two", 0)
+    assert sorted(r.v for r in store.read("s").collect()) == [1, 2, 3]
+
+
+def test_replace_supersedes_stream_batches(spark):
     store = _store(spark)
     df = spark.createDataFrame([(1,)], "v int")
-    assert store.append_batch(df, "s", 0)
-    assert not store.append_batch(df, "s", 0)
-    assert store.append_batch(df, "s", 1)
+    store.append_batch(df, "s", "one", 0)
+    store.replace(df, "s")
+    assert store.read("s").count() == 1
+    assert not store.append_batch(df, "s", "one", 0)
+    store.append_batch(df, "s", "one", 1)
     assert store.read("s").count() == 2
 
 
