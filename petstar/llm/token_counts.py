@@ -36,7 +36,8 @@ HERE, BEFORE = 1, 2
 CHUNK = 256
 #: Characters scanned together, but for longer texts.
 SCANNED = 1 << 22
-MOST_WORDS, MOST_STATES = 1 << 18, 1 << 17
+#: Words and states kept. Further states are made anew each time.
+MOST_WORDS, MOST_STATES = 1 << 20, 3 << 17
 
 
 def _step(state: int, char: int) -> tuple[int, int]:
@@ -128,48 +129,50 @@ class _State(dict):
     __slots__ = ("machine", "open")
 
     def __missing__(self, byte: int) -> tuple[_State, int]:
-        self[byte] = found = self.machine.transition(self.open, bytes([byte]))
+        found = self.machine.transition(self.open, bytes([byte]))
+        if len(self.machine.states) < MOST_STATES:
+            self[byte] = found
         return found
 
 
 class TokenCounter(dict):
     """From a word to its number of tokens. It grows with use up to a limit."""
 
-    def __init__(self, ranks: dict[bytes, int], special: list[str]) -> None:
-        self.ranks = ranks
-        self.special = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True))) or r"(?!)")
-        self.prepare()
-
-    def __reduce__(self) -> tuple:
-        return _restored, (self.ranks, self.special.pattern)
-
-    def prepare(self) -> None:
-        self.neighbours = Neighbours(self.ranks)
-        self.begun = {token[:i] for token in self.ranks for i in range(1, len(token))}
+    def __init__(self, ranks: dict[bytes, int], special: str, tokens: set[bytes] | None = None) -> None:
+        """``special``: a pattern of texts that are one token by themselves."""
+        self.ranks, self.special = ranks, regex.compile(special)
+        self.neighbours = Neighbours(ranks)
+        self.tokens = tokens or {bytes([b]) for b in range(256)} | set(filter(self.neighbours.reachable, ranks))
+        self.begun = {token[:i] for token in self.tokens for i in range(1, len(token))}
         self.states: dict[tuple, _State] = {}
         self.start = self._state(((b"", None, 0),))
 
+    def __reduce__(self) -> tuple:
+        return TokenCounter, (self.ranks, self.special.pattern, self.tokens)
+
     def _state(self, open_: tuple) -> _State:
-        if open_ not in self.states:
-            self.states[open_] = state = _State()
+        state = self.states.get(open_)
+        if state is None:
+            state = _State()
             state.machine, state.open = self, open_
-        return self.states[open_]
+            if len(self.states) < MOST_STATES:
+                self.states[open_] = state
+        return state
 
     def transition(self, open_: tuple, byte: bytes) -> tuple[_State, int]:
+        tokens, begun, known = self.tokens, self.begun, self.neighbours.known
         for since, last, count in open_:
             token = since + byte
-            fits = len(token) == 1 or token in self.ranks and self.neighbours.reachable(token)
-            if fits and (last is None or self.neighbours.apart(last, token)):
+            if token in tokens and (last is None or known.get((last, token)) or self.neighbours.apart(last, token)):
                 break
         change = count + 1
-        still = [(s + byte, before, n - change) for s, before, n in open_ if s + byte in self.begun]
+        still = [(s + byte, before, n - change) for s, before, n in open_ if s + byte in begun]
         return self._state((*still, (b"", token, 0))), change
 
     def __missing__(self, word: str) -> int:
         if len(self) > MOST_WORDS:
             self.clear()
-        if len(self.states) > MOST_STATES:
-            self.prepare()
+            self.neighbours = Neighbours(self.ranks)
         state, count = self.start, 0
         for byte in word.encode("utf-8", "surrogatepass"):
             state, change = state[byte]
@@ -206,12 +209,6 @@ class TokenCounter(dict):
         return np.add.reduceat(tokens, np.concatenate([[0], last[:-1] + 1]))
 
 
-def _restored(ranks: dict[bytes, int], special: str) -> TokenCounter:
-    counter = TokenCounter(ranks, [])
-    counter.special = regex.compile(special)
-    return counter
-
-
 def read_tokenizer(path: str) -> TokenCounter:
     """From the JSON file of a byte-level byte-pair tokenizer."""
     with open(path, encoding="utf-8") as file:
@@ -223,7 +220,8 @@ def read_tokenizer(path: str) -> TokenCounter:
     byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(rest)}
     pairs = [x if isinstance(x, list) else x.split(" ") for x in held["model"]["merges"]]
     ranks = {bytes(byte[c] for c in a + b): i for i, (a, b) in enumerate(pairs)}
-    return TokenCounter(ranks, [x["content"] for x in held["added_tokens"]])
+    special = sorted((x["content"] for x in held["added_tokens"]), key=len, reverse=True)
+    return TokenCounter(ranks, "|".join(map(regex.escape, special)) or "(?!)")
 
 
 def token_count(spark: SparkSession, text: Column, tokenizer_file: str) -> Column:
