@@ -21,6 +21,11 @@ class Neighbours:
         self._edges: dict[tuple, list[tuple]] = {}
         self.known: dict[tuple, bool] = {}
 
+    def forget(self, most: int) -> None:
+        """Drops the answers given so far if there are more than ``most``."""
+        if len(self.known) > most:
+            self.known.clear()
+
     def encoded(self, text, parts_left: int = 1) -> list:
         """``text`` merged part by part until no merge is left, or that many parts."""
         parts = [text[i : i + 1] for i in range(len(text))]

@@ -21,13 +21,12 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2
 
 from petstar.llm.bpe_pairs import Neighbours
 
 MARK = "▁"  # stands for a space
-MOST_WORDS = 1 << 19
+MOST_WORDS = 1 << 20
 #: What a byte costs in a unigram model, below all of its pieces.
 UNKNOWN = -10.0
 
@@ -71,7 +70,7 @@ class PieceEncoder(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) > MOST_WORDS:
             self.clear()
-            self.pairs = _Pairs(self.pairs.ranks)
+            self.pairs.forget(MOST_WORDS)
         self[word] = ids = array("i", self._best(word)).tobytes()
         return ids
 
@@ -97,7 +96,8 @@ class PieceEncoder(dict):
         for end, piece in self.automaton.iter(word):
             if last[end + 1] is None:
                 before = last[end + 1 - len(piece)]
-                if before is None or known.get((before, piece)) or apart(before, piece):
+                fits = before is None or known.get((before, piece))
+                if apart(before, piece) if fits is None else fits:
                     last[end + 1] = piece
         return last
 
@@ -147,29 +147,37 @@ def read_pieces(path: str) -> PieceEncoder:
     return PieceEncoder(pieces, byte_ids, merges)
 
 
-def piece_codec(spark: SparkSession, model_file: str) -> tuple:
-    """Two functions on columns: from text to an array of ids, and back. The
-    file is read by the session's own process only."""
+def encoded(spark: SparkSession, text: Column, model_file: str) -> Column:
+    """A struct of the text's ``ids`` and whether it is ``restored`` by decoding
+    them. The file is read by the session's own process only."""
     shared = spark.sparkContext.broadcast(read_pieces(model_file))
 
-    @F.pandas_udf(T.ArrayType(T.IntegerType()))
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("ids array<int>, restored boolean")
+    def of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec = shared.value
         for texts in batches:
-            yield texts.map(shared.value.encode)
+            ids = [codec.encode(x) for x in texts]
+            yield pd.DataFrame({"ids": ids, "restored": [codec.decode(i) == x for i, x in zip(ids, texts)]})
 
-    @F.pandas_udf(T.StringType())
-    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for ids in batches:
-            yield ids.map(shared.value.decode)
+    return of(text)
 
-    return encoded, decoded
+
+def decoded(spark: SparkSession, ids: Column, model_file: str) -> Column:
+    """The text of an array of ids."""
+    shared = spark.sparkContext.broadcast(read_pieces(model_file))
+
+    @F.pandas_udf("string")
+    def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for rows in batches:
+            yield rows.map(shared.value.decode)
+
+    return of(ids)
 
 
 def add_pieces(docs: DataFrame, model_file: str, ids: str = "piece_ids") -> DataFrame:
     """``docs`` with one column more, the ids of ``text``: an empty array for
     an empty text, null for null."""
-    encoded, _ = piece_codec(docs.sparkSession, model_file)
-    return docs.withColumn(ids, encoded(F.col("text")))
+    return docs.withColumn(ids, encoded(docs.sparkSession, F.col("text"), model_file)["ids"])
 
 
 def model_path(model_file: str | None = None) -> str:
@@ -178,9 +186,7 @@ def model_path(model_file: str | None = None) -> str:
 
 def piece_encoded_documents(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
     """Every document's ids, their number, and whether they decode to its text."""
-    encoded, decoded = piece_codec(spark, model_path(model_file))
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    with_ids = docs.withColumn("piece_ids", encoded(F.col("text")))
-    restored: Column = decoded(F.col("piece_ids")).eqNullSafe(F.col("text"))
-    n_pieces = F.when(F.col("text").isNull(), 0).otherwise(F.size("piece_ids")).cast("long")
-    return with_ids.select("doc_id", "piece_ids", n_pieces.alias("n_pieces"), restored.alias("restored"))
+    found = docs.select("doc_id", encoded(spark, F.col("text"), model_path(model_file)).alias("pieces"))
+    n_pieces = F.coalesce(F.size("pieces.ids"), F.lit(0)).cast("long")
+    return found.select("doc_id", F.col("pieces.ids").alias("piece_ids"), n_pieces.alias("n_pieces"), "pieces.restored")

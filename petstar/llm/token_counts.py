@@ -172,7 +172,7 @@ class TokenCounter(dict):
     def __missing__(self, word: str) -> int:
         if len(self) > MOST_WORDS:
             self.clear()
-            self.neighbours = Neighbours(self.ranks)
+            self.neighbours.forget(MOST_WORDS)
         state, count = self.start, 0
         for byte in word.encode("utf-8", "surrogatepass"):
             state, change = state[byte]

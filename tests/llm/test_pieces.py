@@ -5,7 +5,7 @@ import random
 import numpy as np
 import sentencepiece
 
-from petstar.llm.pieces import PieceEncoder, add_pieces, model_path, read_pieces
+from petstar.llm.pieces import PieceEncoder, add_pieces, decoded, model_path, read_pieces
 
 PARTS = ["th", "tion", "é", "0", "12", " ", "   ", " " * 17, "\n", "▁", "The", "梦", "🙂", "<s>", "<0x0A>", "ver", "-"]
 
@@ -38,5 +38,7 @@ def test_odd_rows_keep_their_columns(spark):
     got = add_pieces(docs, model_path())
     assert got.columns == ["doc_id", "text", "ids", "piece_ids"]
     found = {r.text: r.piece_ids for r in got.collect()}
+    back = got.where(~decoded(spark, got["piece_ids"], model_path()).eqNullSafe(got["text"]))
+    assert back.count() == 0
     assert found[None] is None and found[""] == [] and len(found["One"]) > 0
     assert add_pieces(docs.limit(0), model_path()).count() == 0
