@@ -25,7 +25,7 @@ UNDETERMINED = "und"
 #: Sizes of what is learned, for each language: documents read (on average)
 #: and words kept.
 SAMPLE_DOCS, VOCABULARY = 2000, 20_000
-MOST_WORDS = 1 << 19
+MOST_WORDS = 1 << 18
 
 
 class LanguageModel(dict):

@@ -26,7 +26,9 @@ from sentencepiece import sentencepiece_model_pb2
 from petstar.llm.bpe_pairs import Neighbours
 
 MARK = "▁"  # stands for a space
-MOST_WORDS = 1 << 20
+MOST_WORDS = 1 << 19
+#: Texts whose ids are held at once.
+ROWS = 500
 #: What a byte costs in a unigram model, below all of its pieces.
 UNKNOWN = -10.0
 
@@ -155,9 +157,11 @@ def encoded(spark: SparkSession, text: Column, model_file: str) -> Column:
     @F.pandas_udf("ids array<int>, restored boolean")
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = shared.value
-        for texts in batches:
-            ids = [codec.encode(x) for x in texts]
-            yield pd.DataFrame({"ids": ids, "restored": [codec.decode(i) == x for i, x in zip(ids, texts)]})
+        for batch in batches:
+            for at in range(0, len(batch), ROWS):
+                texts = batch.iloc[at : at + ROWS]
+                ids = [codec.encode(x) for x in texts]
+                yield pd.DataFrame({"ids": ids, "restored": [codec.decode(i) == x for i, x in zip(ids, texts)]})
 
     return of(text)
 
