@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petstar.functions.keys import content_key
-from petstar.operators import checks
+from petstar.operators import checks, trends
 from petstar.operators.dimensions import BY_NAME, HASHED_DIMENSIONS, build_dimension, date_dimension, members
 from petstar.operators.mart import build_mart
 from petstar.operators.reports import flat_sales_correlation
@@ -266,6 +266,14 @@ def rating_sales_correlation(spark: SparkSession, sf_dir: str) -> DataFrame:
     return flat_sales_correlation(_flat(spark, sf_dir))
 
 
+def monthly_revenue_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return trends.monthly_revenue_trend(report_time_sales(spark, sf_dir))
+
+
+def category_sales_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return trends.category_sales_rollup(_flat(spark, sf_dir))
+
+
 def report_sorted_layout(spark: SparkSession, sf_dir: str) -> DataFrame:
     store = _store(spark, "layout")
     return table_jobs.sorted_layout(star_job.single_report(_flat(spark, sf_dir), REPORT_TIME_SALES.name, store), store)

@@ -34,7 +34,7 @@ STORED = [
     "report_product_quality",
 ]
 
-# queries that read the input tables without building the star
+# queries that read the input tables without building the whole star
 DIRECT = {
     "flat_sales": q.flat_sales,
     "content_keys": q.content_keys,
@@ -46,6 +46,8 @@ DIRECT = {
     "late_sales_rows": q.late_sales_rows,
     "file_delivery_audit": q.file_delivery_audit,
     "staging_overwrite_reload": q.staging_overwrite_reload,
+    "monthly_revenue_trend": q.monthly_revenue_trend,
+    "category_sales_rollup": q.category_sales_rollup,
 }
 
 
