@@ -49,8 +49,12 @@ def split_record(record: Column) -> Column:
 
 
 def field_count(record: Column) -> Column:
-    """How many fields a record has: the commas outside of quotes, and one."""
-    return F.size(F.split(F.regexp_replace(record, '"[^"]*"', ""), ","))
+    """How many whole fields a record has: the commas outside of quotes, and one
+    unless the last field's quote is never closed."""
+    plain = F.regexp_replace(record, '"[^"]*"', "")
+    before_quote = F.size(F.split(F.substring_index(plain, '"', 1), ",")) - 1
+    closed = F.size(F.split(plain, ","))
+    return F.when(plain.contains('"'), F.least(before_quote, F.lit(len(CSV_COLUMNS) - 1))).otherwise(closed)
 
 
 def convert(raw: Column, data_type: T.DataType) -> Column:

@@ -16,16 +16,21 @@ from pyspark.sql import functions as F
 
 from petstar.functions.keys import content_key
 from petstar.operators import checks, trends
-from petstar.operators.dimensions import BY_NAME, HASHED_DIMENSIONS, build_dimension, date_dimension, members
+from petstar.operators.deliveries import files_since, rank_stability
+from petstar.operators.dimensions import BY_NAME, HASHED_DIMENSIONS, PRODUCT, build_dimension, date_dimension, members
 from petstar.operators.mart import build_mart
 from petstar.operators.reports import flat_sales_correlation
 from petstar.plans import star_job, table_jobs
+from petstar.plans.star_update import add_deliveries
 from petstar.schemas import REPORT_BY_NAME, REPORT_TIME_SALES
 from petstar.session import new_run_folder
 from petstar.sinks.tables import TableStore
 from petstar.sources.csv_records import load_csv_records
 from petstar.sources.staging import read_staging, to_flat
 
+#: When the second delivery begins that updates and comparisons look at.
+SECOND_DELIVERY = "2023-01-01T00:00:00Z"
+
 
 def staging_path(sf_dir: str) -> str:
     return f"{sf_dir.rstrip('/')}/staging_sales.parquet"
@@ -274,6 +279,23 @@ def category_sales_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return trends.category_sales_rollup(_flat(spark, sf_dir))
 
 
+def report_rank_stability(spark: SparkSession, sf_dir: str, cut: str = SECOND_DELIVERY) -> DataFrame:
+    """Each product's sales rank before and after the files that arrived since
+    ``cut``."""
+    later = files_since(spark.read.parquet(arrivals_path(sf_dir)), cut)
+    sales, dims = star_job.sales_with_members(_flat(spark, sf_dir), [PRODUCT], _store(spark, "rank_stability"))
+    return rank_stability(sales, dims["product"], later)
+
+
+def star_incremental_update(spark: SparkSession, sf_dir: str, cut: str = SECOND_DELIVERY) -> DataFrame:
+    """The fact after the files that arrived since ``cut`` were added to a stored
+    star of all others."""
+    store, flat = _store(spark, "update"), _flat(spark, sf_dir)
+    later = files_since(spark.read.parquet(arrivals_path(sf_dir)), cut)
+    star_job.build_and_write_star(flat.join(later, "source_file", "left_anti"), store)
+    return add_deliveries(flat.join(later, "source_file", "left_semi"), store).fact
+
+
 def report_sorted_layout(spark: SparkSession, sf_dir: str) -> DataFrame:
     store = _store(spark, "layout")
     return table_jobs.sorted_layout(star_job.single_report(_flat(spark, sf_dir), REPORT_TIME_SALES.name, store), store)

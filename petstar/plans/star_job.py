@@ -28,13 +28,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petstar.operators.checks import contract_violations
-from petstar.operators.dimensions import CUSTOMER, DIMENSIONS, PRODUCT, STORE, SUPPLIER, build_dimension, date_dimension, shared_member_hashes
+from petstar.operators.dimensions import CUSTOMER, DIMENSIONS, PRODUCT, STORE, SUPPLIER, DimensionSpec, build_dimension, date_dimension, shared_member_hashes
 from petstar.operators.fact import build_fact, fact_rows
 from petstar.operators.mart import Star
 from petstar.operators.reports import REPORT_OF, all_reports, product_totals
 from petstar.schemas import REPORT_BY_NAME, REPORTS, STAGING_COLUMNS, STAGING_NAMES
 from petstar.sinks.tables import TableStore
-from petstar.sources.csv_records import LOADED_TABLE, CsvLoad, accepted_rows, file_names, rejected_files
+from petstar.sources.csv_records import LOADED_TABLE, CsvLoad, accepted_rows, file_names
 from petstar.sources.staging import to_flat
 
 DIMENSION_TABLES = [d.table for d in DIMENSIONS] + ["dim_date"]
@@ -77,13 +77,10 @@ def checked_staging(raw: DataFrame) -> DataFrame:
 
 def load_staging(load: CsvLoad, store: TableStore) -> DataFrame:
     """Write a CSV load: rejected files to the quarantine table, accepted rows
-    to the staging table (replacing both); returns the staging table."""
-    parsed = load.parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        store.replace(rejected_files(parsed), QUARANTINE_TABLE)
-        store.replace(accepted_rows(parsed, store.read(QUARANTINE_TABLE)), STAGING_TABLE)
-    finally:
-        parsed.unpersist()
+    to the staging table (replacing both); returns the staging table. Records are
+    parsed twice, which is cheaper than keeping all of them on the executors."""
+    store.replace(load.rejected, QUARANTINE_TABLE)
+    store.replace(accepted_rows(load.parsed, store.read(QUARANTINE_TABLE)), STAGING_TABLE)
     # A stream that goes on with this table must know what it holds now.
     store.replace(file_names(store.read(STAGING_TABLE)), LOADED_TABLE)
     return store.read(STAGING_TABLE)
@@ -126,12 +123,18 @@ SHOWN = {
 }
 
 
+def sales_with_members(flat: DataFrame, specs: list[DimensionSpec], store: TableStore) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Dated sales with the ids of the given dimensions only, not numbered, and
+    these dimensions as written."""
+    built = _in_parallel({spec.name: (lambda spec=spec: _write_dimension(flat, spec, store)) for spec in specs})
+    dims = {member: dim for member, (dim, _) in built.items()}
+    return fact_rows(flat, dims, [member for member, (_, collides) in built.items() if collides]), dims
+
+
 def single_report(flat: DataFrame, name: str, store: TableStore) -> DataFrame:
     """One report as the whole job gives it, building only the dimensions that it
     shows and no numbered fact."""
-    built = _in_parallel({spec.name: (lambda spec=spec: _write_dimension(flat, spec, store)) for spec in SHOWN[name]})
-    dims = {member: dim for member, (dim, _) in built.items()}
-    rows = fact_rows(flat, dims, [member for member, (_, collides) in built.items() if collides])
+    rows, dims = sales_with_members(flat, SHOWN[name], store)
     return REPORT_OF[name](Star(fact=rows, date=date_dimension(flat), **dims))
 
 
