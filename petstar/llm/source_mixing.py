@@ -128,11 +128,12 @@ def mix_sources(
             (F.col("passes") + (F.col("before") + F.col("tokens") / 2 < F.col("rest")).cast("int")).alias("__passes"),
         )
     )
-    plan = stored(dealt, "mix-plan")
+    # A sequence from 1 to 0 would count down and deal the block once.
+    plan = stored(dealt.where("__passes > 0"), "mix-plan")
     here = docs.join(plan, F.col("source").eqNullSafe(F.col("__source")) & (block == F.col("__block")))
     return here.select(
         *docs.columns, F.explode(F.sequence(F.lit(1), F.col("__passes"))).alias("__pass"), "__block"
-    ).where("__pass > 0").select(
+    ).select(
         *docs.columns,
         (F.col("__pass") - 1).alias("mix_pass"),
         F.xxhash64(F.lit(seed), "source", "__block", F.col("__pass") - 1).alias("mix_turn"),

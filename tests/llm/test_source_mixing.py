@@ -49,6 +49,15 @@ def test_mix_repeats_small_sources_and_keeps_every_row(spark):
     assert turns[0] != turns[1] and sorted(turns[0]) == sorted(turns[1])
 
 
+def test_mix_leaves_rows_out_for_a_small_budget(spark):
+    docs = spark.createDataFrame(rows_of({"big": 3000, "small": 600}), SCHEMA)
+    got = mix_sources(docs, max_repeats=1, budget=5400).collect()
+    share = Counter(r.source for r in got)
+    assert share["small"] == pytest.approx(600, rel=0.02)
+    assert share["big"] == pytest.approx(1200, rel=0.02)
+    assert len({r.doc_id for r in got}) == len(got)
+
+
 def test_odd_rows(spark):
     assert mix_sources(spark.createDataFrame([], SCHEMA), max_repeats=2).count() == 0
     rows = [(1, None, None, 1), (1, None, None, 1), (2, "a", "", 1), (3, "b", "x y", 1), (None, "b", "z", 1)]
