@@ -14,27 +14,59 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from petstar.session import new_run_folder
+
 BLOCK = ["file_name", "block"]
+#: Stands before the names of copies, so that Spark reads them.
+COPY = "copy-of-"
 
 
 def _file_name() -> Column:
     """The exact name. Spark gives it as in a URL, where a plus stands for itself."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name")
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
 
 
-def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of a folder's files as (``file_name``, ``record_no``,
-    ``record``), record 0 being the header. Records end in LF or CRLF. If a quote is
-    never closed, its record goes on to the next quote or the end of the file.
-    Names that start with ``_`` or ``.`` are Spark's own and temporary files."""
+def _hidden_files(spark: SparkSession, folder: str) -> list:
+    """Paths of the files that Spark's readers skip because their names start with
+    ``_`` or ``.``. Files that Hadoop is still copying there are not meant."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = [x.getPath() for at in fs.globStatus(path) or [] for x in fs.listStatus(at.getPath()) if x.isFile()]
+    skipped = lambda name: name.startswith(".") or (name.startswith("_") and "=" not in name)
+    return [x for x in files if skipped(x.getName()) and not x.getName().endswith("._COPYING_")]
+
+
+def _copied(spark: SparkSession, files: list) -> str:
+    """A new folder with copies of the files under names that Spark reads."""
+    hadoop, conf = spark.sparkContext._jvm.org.apache.hadoop.fs, spark.sparkContext._jsc.hadoopConfiguration()
+    folder = new_run_folder(spark, "csv-copies")
+    for file in files:
+        copy = hadoop.Path(folder, COPY + file.getName())
+        hadoop.FileUtil.copy(file.getFileSystem(conf), file, copy.getFileSystem(conf), copy, False, conf)
+    return folder
+
+
+def _lines(spark: SparkSession, folder: str, file_name: Column) -> DataFrame:
     value = F.col("value")
-    lines = spark.read.option("lineSep", "\n").text(folder).select(
-        _file_name(),
+    return spark.read.option("lineSep", "\n").text(folder).select(
+        file_name.alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
         "value",
         (F.length(value) - F.length(F.replace(value, F.lit('"'), F.lit("")))).alias("quotes"),
     )
+
+
+def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of a folder's files as (``file_name``, ``record_no``,
+    ``record``), record 0 being the header. Records end in LF or CRLF. If a quote is
+    never closed, its record goes on to the next quote or the end of the file.
+    Files whose names start with ``_`` or ``.`` are read from copies, since Spark
+    skips such names."""
+    lines = _lines(spark, folder, _file_name())
+    hidden = _hidden_files(spark, folder)
+    if hidden:
+        lines = lines.union(_lines(spark, _copied(spark, hidden), F.regexp_replace(_file_name(), f"^{COPY}", "")))
     in_block = Window.partitionBy(*BLOCK).orderBy("line")
     earlier = in_block.rowsBetween(Window.unboundedPreceding, -1)
     lines = lines.withColumn("turned", F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2)
@@ -62,7 +94,8 @@ def _block_starts(lines: DataFrame) -> DataFrame:
 
 
 def folder_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The names of the folder's files, empty ones included, from the list that
-    Spark makes of them; no file is opened."""
-    names = [(unquote(path.rsplit("/", 1)[-1]),) for path in spark.read.text(folder).inputFiles()]
-    return spark.createDataFrame(names, "file_name string")
+    """The names of the folder's files, empty ones included, from the lists that
+    Spark and Hadoop make of them; no file is opened."""
+    names = {unquote(path.rsplit("/", 1)[-1]) for path in spark.read.text(folder).inputFiles()}
+    names |= {file.getName() for file in _hidden_files(spark, folder)}
+    return spark.createDataFrame([(name,) for name in sorted(names)], "file_name string")

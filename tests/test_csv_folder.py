@@ -7,7 +7,7 @@ import pytest
 from petstar.plans.folder_job import run_folder_job
 from petstar.schemas import CSV_COLUMNS
 from petstar.session import new_run_folder
-from petstar.sources.csv_folder import read_csv_folder
+from petstar.sources.csv_folder import folder_files, read_csv_folder
 from petstar.sources.csv_records import load_csv_records
 
 HEADER = ",".join(CSV_COLUMNS)
@@ -60,6 +60,14 @@ def test_records_are_found_in_blocks_of_any_size(spark, tmp_path, end, block_byt
     assert rows == {("plain.csv", 1, "Ann"), ("plain.csv", 2, "")} | {("web orders (3)+%20é.csv", n, text if n % 3 else "Bo") for n in range(30)}
 
 
+def test_no_file_is_skipped_for_its_name(spark, tmp_path):
+    names = ["a.csv", "_b +%20.csv", ".c.csv", "_d=e.csv", "_metadata.csv"]
+    folder = _write(tmp_path, {name: [HEADER, _sale(1, name)] for name in names} | {"_empty.csv": []})
+    rows = load_csv_records(read_csv_folder(spark, folder)).rows.collect()
+    assert sorted((r.source_file, r.customer_first_name) for r in rows) == sorted(zip(names, names))
+    assert sorted(r.file_name for r in folder_files(spark, folder).collect()) == sorted([*names, "_empty.csv"])
+
+
 def test_job_reports_every_file_and_can_run_again(spark, tmp_path):
     files = {
         "a b.csv": [HEADER, _sale(1, "Ann", "2023-01-31", "10.10"), _sale(1, "Ann", "1/31/2023", "0.20"), _sale(2, "Bo")],
