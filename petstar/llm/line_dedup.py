@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from petstar.llm.stored import stored
 
-WORD = r"[^\x20\x09-\x0D]+"
+WORD, SPACE = r"[^\x20\x09-\x0D]+", " \t\n\v\f\r"
 KEY = ["doc_id", "text_hash"]
 
 
@@ -24,7 +24,7 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """``docs`` with its columns, where ``text`` has lost every line that lies in
     a run of lines of ``min_words`` words or more found earlier. Earlier means a
     smaller doc_id (null first), then an earlier line. Lines are equal if they
-    are after trimming; blank lines don't break a run, and go with it only if they
+    are without white space around them; blank lines don't break a run, and go with it only if they
     lie inside.
 
     A document whose lines are all repeats stays with what blank lines it had.
@@ -57,7 +57,7 @@ def _flags(cut: Column) -> Column:
 
 def _windows(docs: DataFrame, min_words: int) -> DataFrame:
     lines = F.transform(
-        F.split("text", "\n"), lambda x: F.struct(F.xxhash64(F.trim(x)).alias("hash"), F.regexp_count(x, F.lit(WORD)).alias("words"))
+        F.split("text", "\n"), lambda x: F.struct(F.xxhash64(F.trim(x, F.lit(SPACE))).alias("hash"), F.regexp_count(x, F.lit(WORD)).alias("words"))
     )
     each = (
         docs.where("text IS NOT NULL")

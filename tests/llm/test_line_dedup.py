@@ -58,3 +58,10 @@ def test_odd_rows_keep_their_columns(spark):
     expected = rows[:2] + [(2, "", 0, "y", None), (3, "Own\n", 4, None, 3)] + rows[4:]
     assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, expected))
     assert remove_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_white_space_around_lines_does_not_count(spark):
+    lines = [" ".join(f"w{i}" for i in range(n, n + 20)) for n in (0, 20, 40)]
+    rows = [(1, "\n".join(lines)), (2, "\r\n".join([*lines, "Own"])), (3, "\n".join(f"\t{x} \v\f" for x in lines))]
+    got = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert dict(got.collect()) == {1: rows[0][1], 2: "Own", 3: ""}
