@@ -6,9 +6,9 @@ field may hold commas and line breaks, an unquoted empty field is null and a
 quoted empty field is the empty string.
 
 Each text field is then converted to its staging type. A field "does not
-parse" when it is present but its conversion gives null: integers must be
-plain decimal digits, decimals plain decimal text that fits the column's
-precision, and dates are month-first ``M/d/yyyy`` or ISO ``yyyy-M-d``.
+parse" when it is present but its conversion gives null. Numbers are digits with
+an optional minus sign, without spaces; decimals must be held by the column as they
+are, so that none is rounded. Dates are month-first ``M/d/yyyy`` or ``yyyy-MM-dd``.
 """
 
 from __future__ import annotations
@@ -19,9 +19,9 @@ from pyspark.sql import types as T
 
 from petstar.schemas import CSV_COLUMNS, STAGING_COLUMNS
 
-# Marker that no real field contains; unquoted empty fields become it and
-# then null, while a quoted empty field stays the empty string.
-NULL_MARKER = "\u0001"
+# A text that no real field is; unquoted empty fields become it and then null,
+# while a quoted empty field stays the empty string.
+NULL_MARKER = "\u0001\u0002 no field \u0002\u0001"
 CSV_OPTIONS = {
     "sep": ",",
     "quote": '"',
@@ -36,9 +36,9 @@ CSV_OPTIONS = {
 OVERFLOW = "__overflow"
 RAW_SCHEMA = ", ".join([f"`{c}` string" for c in CSV_COLUMNS] + [f"`{OVERFLOW}` string"])
 
-INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
-DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
-DATE_FORMATS = ["M/d/yyyy", "yyyy-M-d"]
+INTEGER_TEXT = r"\A-?[0-9]+\z"
+DECIMAL_TEXT = r"\A-?(?:[0-9]+(?:\.[0-9]{0,%d}0*)?|\.[0-9]{1,%d}0*)\z"
+DATE_FORMATS = {r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z": "M/d/yyyy", r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z": "yyyy-MM-dd"}
 
 STAGING_TYPES = dict(STAGING_COLUMNS)
 
@@ -62,12 +62,11 @@ def convert(raw: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.StringType):
         return raw
     if isinstance(data_type, T.IntegerType):
-        return F.when(raw.rlike(INTEGER_TEXT), F.trim(raw).try_cast("int"))
+        return F.when(raw.rlike(INTEGER_TEXT), raw.try_cast("int"))
     if isinstance(data_type, T.DecimalType):
-        return F.when(raw.rlike(DECIMAL_TEXT), F.trim(raw).try_cast(data_type))
+        return F.when(raw.rlike(DECIMAL_TEXT % (data_type.scale, data_type.scale)), raw.try_cast(data_type))
     if isinstance(data_type, T.DateType):
-        text = F.trim(raw)
-        return F.coalesce(*[F.try_to_date(text, fmt) for fmt in DATE_FORMATS])
+        return F.coalesce(*[F.when(raw.rlike(text), F.try_to_date(raw, date)) for text, date in DATE_FORMATS.items()])
     raise TypeError(f"no conversion for {data_type}")
 
 

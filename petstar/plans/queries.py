@@ -25,7 +25,7 @@ from petstar.plans.star_update import add_deliveries
 from petstar.schemas import REPORT_BY_NAME, REPORT_TIME_SALES
 from petstar.session import new_run_folder
 from petstar.sinks.tables import TableStore
-from petstar.sources.csv_records import load_csv_records
+from petstar.sources.csv_records import each_record_once, load_csv_records
 from petstar.sources.staging import read_staging, to_flat
 
 #: When the second delivery begins that updates and comparisons look at.
@@ -309,7 +309,7 @@ def report_append_write(spark: SparkSession, sf_dir: str) -> DataFrame:
 # -- delivered CSV files ------------------------------------------------------
 
 def _csv_load(spark: SparkSession, sf_dir: str):
-    return load_csv_records(spark.read.parquet(records_path(sf_dir)))
+    return load_csv_records(each_record_once(spark.read.parquet(records_path(sf_dir))))
 
 
 def csv_rejected_files(spark: SparkSession, sf_dir: str) -> DataFrame:

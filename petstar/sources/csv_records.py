@@ -39,9 +39,7 @@ class CsvLoad:
 def parse_records(records: DataFrame) -> DataFrame:
     """Data records (header skipped) with their raw fields split, the typed
     staging columns and the first failing field (null when clean)."""
-    # Rows equal in (file_name, record_no) are copies of one record.
-    data = records.where(F.col("record_no") > 0).dropDuplicates(["file_name", "record_no"])
-    split = data.select(
+    split = records.where(F.col("record_no") > 0).select(
         F.col("file_name").alias("source_file"),
         "record_no",
         split_record(F.col("record")).alias(_RAW),
@@ -84,7 +82,16 @@ def file_names(staging: DataFrame) -> DataFrame:
     return staging.select(F.col("source_file").alias("file_name")).distinct()
 
 
+def each_record_once(records: DataFrame) -> DataFrame:
+    """Rows equal in (file_name, record_no) are copies of one record. Their numbers
+    tell whether there are any; only then is the text itself shuffled."""
+    key = ["file_name", "record_no"]
+    repeated = records.groupBy(*key).count().where("count > 1")
+    return records if repeated.isEmpty() else records.dropDuplicates(key)
+
+
 def load_csv_records(records: DataFrame) -> CsvLoad:
+    """``records``: each once, see ``each_record_once``."""
     parsed = parse_records(records)
     rejected = rejected_files(parsed)
     return CsvLoad(parsed=parsed, rows=accepted_rows(parsed, rejected), rejected=rejected)

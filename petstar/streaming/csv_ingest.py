@@ -19,6 +19,7 @@ from __future__ import annotations
 import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from petstar.sinks.tables import TableNotFound, TableStore
@@ -42,7 +43,13 @@ def stream_id(spark: SparkSession, checkpoint_location: str) -> str:
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, store: TableStore, stream: str) -> None:
-    """Load one micro-batch of records; files loaded before are skipped."""
+    """Load one micro-batch of records; files loaded before are skipped. Of a file
+    that landed twice in this batch (``landed`` names the landing file) one copy
+    counts."""
+    copies = batch.groupBy("file_name").agg(F.min("landed").alias("landed"), F.count_distinct("landed").alias("n")).where("n > 1")
+    if not copies.isEmpty():
+        others = batch.select("file_name", "landed").distinct().join(copies.select("file_name", F.col("landed").alias("first")), "file_name")
+        batch = batch.join(others.where("landed != first"), ["file_name", "landed"], "left_anti")
     loaded = _loaded_files(store)
     if loaded is not None:
         batch = batch.join(loaded, "file_name", "left_anti")
@@ -74,7 +81,7 @@ def start_ingest(
     reader = spark.readStream.schema(RECORDS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(landing)
+    stream = reader.parquet(landing).select("*", F.col("_metadata.file_path").alias("landed"))
 
     def load(df: DataFrame, batch_id: int) -> None:
         ingest_batch(df, batch_id, store, stream_id(spark, checkpoint_location))

@@ -81,3 +81,13 @@ def test_job_reports_every_file_and_can_run_again(spark, tmp_path):
         assert lines == {("a b.csv", True, 3, 2, 10.3), ("refused.csv", False, 0, 0, None), ("empty.csv", True, 0, 0, None)}
         counts = {r.table_name: r.row_count for r in store.read("run_summary").collect()}
         assert (counts["staging_sales"], counts["fact_sales"], counts["dim_customer"], counts["report_time_sales"]) == (3, 2, 2, 1)
+
+
+def test_an_open_quote_takes_no_more_than_its_line(spark, tmp_path):
+    files = {"long.csv": [HEADER, _sale(1, "Ann"), _sale(2, '"Bob'), *(_sale(n, "Cy") for n in range(3, 20000))], "fine.csv": [HEADER, _sale(1, "Di")]}
+    records = read_csv_folder(spark, _write(tmp_path, files))
+    found = {r.record_no: r.record for r in records.where("file_name = 'long.csv'").collect()}
+    assert found == dict(enumerate(files["long.csv"][:3]))
+    load = load_csv_records(records)
+    assert [(r.file_name, r.bad_record_no) for r in load.rejected.collect()] == [("long.csv", 2)]
+    assert [r.source_file for r in load.rows.collect()] == ["fine.csv"]

@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from petstar.schemas import STAGING_NAMES
-from petstar.sources.csv_records import load_csv_records
+from petstar.schemas import CSV_COLUMNS, STAGING_NAMES
+from petstar.sources.csv_records import each_record_once, load_csv_records
 
 
 def _one_file(spark, data_dir):
@@ -55,7 +55,7 @@ def test_unparseable_number_names_its_column(spark, data_dir):
 def test_repeated_records_load_once(spark, data_dir):
     good, _ = _one_file(spark, data_dir)
     once = load_csv_records(good).rows.count()
-    twice = load_csv_records(good.unionByName(good)).rows.count()
+    twice = load_csv_records(each_record_once(good.unionByName(good))).rows.count()
     assert once == twice
 
 
@@ -83,3 +83,35 @@ def test_records_with_too_few_or_too_many_fields(spark, data_dir):
     found = {r.file_name: (r.bad_column, r.bad_value) for r in load.rejected.collect()}
     assert found == {"short.csv": (columns[2], None), "empty.csv": (columns[1], None), "surplus.csv": (columns[-1], "")}
     assert {r.source_file: r.customer_first_name for r in load.rows.collect()} == {"fine.csv": None, "quoted.csv": 'a, "b"\nc'}
+
+
+def test_text_is_not_shuffled(spark, data_dir):
+    records = spark.read.parquet(f"{data_dir}/sf0.001/sales_csv_records.parquet")
+    plan = load_csv_records(each_record_once(records)).parsed._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+
+
+@pytest.mark.parametrize(
+    "column, value, loaded",
+    [
+        ("sale_date", "1/5/2022", "2022-01-05"),
+        ("sale_date", "2022-01-05", "2022-01-05"),
+        ("sale_date", "2022-1-5", None),
+        ("sale_date", "2022-02-30", None),
+        ("sale_date", " 2022-01-05", None),
+        ("sale_quantity", "-7", "-7"),
+        ("sale_quantity", "+7", None),
+        ("sale_quantity", " 7", None),
+        ("sale_quantity", "7.0", None),
+        ("sale_total_price", "1.230", "1.23"),
+        ("sale_total_price", "1.239", None),
+        ("sale_total_price", "99999999999", None),
+        ("product_rating", "4.55", None),
+        ("customer_first_name", "\u0001", "\u0001"),
+    ],
+)
+def test_rules_for_values(spark, column, value, loaded):
+    record = ",".join(value if c == column else "" for c in CSV_COLUMNS)
+    load = load_csv_records(spark.createDataFrame([("a.csv", 1, record)], "file_name string, record_no long, record string"))
+    assert [str(r[column]) for r in load.rows.collect()] == ([] if loaded is None else [loaded])
+    assert [(r.bad_column, r.bad_value) for r in load.rejected.collect()] == ([(column, value)] if loaded is None else [])
