@@ -25,3 +25,8 @@ def calendar_parts(date: Column) -> dict[str, Column]:
         "day_of_month": F.dayofmonth(date).cast("int"),
         "day_of_week": F.dayofweek(date).cast("int"),
     }
+
+
+def date_of(date_id: Column) -> Column:
+    """The date of a smart key."""
+    return F.make_date((date_id / 10000).cast("int"), (date_id / 100).cast("int") % 100, date_id % 100)

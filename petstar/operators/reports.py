@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from petstar.functions.calendar import calendar_parts
 from petstar.functions.money import exact_mean, exact_sum
 from petstar.functions.stats import correlation_from_moments, moment_sums, scaled_rating
 from petstar.operators.mart import Star
@@ -34,6 +35,10 @@ from petstar.schemas import (
 )
 
 
+#: What names a month in the monthly report.
+MONTH = ["year_number", "month_number", "month_name"]
+
+
 def _sales_measures() -> list[Column]:
     return [
         F.count(F.lit(1)).alias("orders_count"),
@@ -113,13 +118,24 @@ def time_sales(star: Star) -> DataFrame:
     """Per calendar month: the fact is first reduced to one row per day."""
     per_day = star.fact.groupBy("date_id").agg(*_sales_measures())
     months = per_day.join(star.date.select("date_id", "year_number", "month_number", "month_name"), "date_id")
-    rows = months.groupBy("year_number", "month_number", "month_name").agg(
+    totals = months.groupBy(*MONTH).agg(
         F.sum("orders_count").alias("orders_count"),
         F.sum("total_quantity").alias("total_quantity"),
         F.sum("revenue").alias("revenue"),
         F.sum("priced_rows").alias("priced_rows"),
     )
-    rows = rows.select(
+    return finished_months(totals)
+
+
+def month_totals(flat: DataFrame) -> DataFrame:
+    """What ``finished_months`` needs, straight from flat sales; they may be a stream."""
+    parts = calendar_parts(F.col("sale_date"))
+    return flat.where("sale_date IS NOT NULL").groupBy(*(parts[name].alias(name) for name in MONTH)).agg(*_sales_measures())
+
+
+def finished_months(totals: DataFrame) -> DataFrame:
+    """The monthly report from the exact totals of each month."""
+    rows = totals.select(
         "year_number",
         "month_number",
         "month_name",

@@ -9,19 +9,21 @@ return what was written, read back.
 
 from __future__ import annotations
 
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from petstar.functions.calendar import date_of
 from petstar.functions.keys import content_key
-from petstar.operators import checks, trends
+from petstar.operators import baskets, checks, customers, deliveries, outliers, profiles, sketches, trends
 from petstar.operators.deliveries import files_since, rank_stability
-from petstar.operators.dimensions import BY_NAME, HASHED_DIMENSIONS, PRODUCT, build_dimension, date_dimension, members
+from petstar.operators.dimensions import BY_NAME, CUSTOMER, HASHED_DIMENSIONS, PRODUCT, STORE, DimensionSpec, build_dimension, date_dimension, members
 from petstar.operators.mart import build_mart
 from petstar.operators.reports import flat_sales_correlation
 from petstar.plans import star_job, table_jobs
-from petstar.plans.star_update import add_deliveries
+from petstar.plans.star_update import add_deliveries, replace_deliveries
 from petstar.schemas import REPORT_BY_NAME, REPORT_TIME_SALES
 from petstar.session import new_run_folder
 from petstar.sinks.tables import TableStore
@@ -44,6 +46,14 @@ def arrivals_path(sf_dir: str) -> str:
     return f"{sf_dir.rstrip('/')}/file_arrivals.parquet"
 
 
+def redeliveries_path(sf_dir: str) -> str:
+    return f"{sf_dir.rstrip('/')}/sales_redeliveries.parquet"
+
+
+def profiles_path(sf_dir: str) -> str:
+    return f"{sf_dir.rstrip('/')}/customer_profiles.parquet"
+
+
 def _staging(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_staging(spark, staging_path(sf_dir))
 
@@ -296,6 +306,77 @@ def star_incremental_update(spark: SparkSession, sf_dir: str, cut: str = SECOND_
     return add_deliveries(flat.join(later, "source_file", "left_semi"), store).fact
 
 
+def _fact(spark: SparkSession, sf_dir: str, specs: list[DimensionSpec], columns: list[str], label: str) -> DataFrame:
+    """Columns of the sales fact, stored, with the ids of the given dimensions only."""
+    store = _store(spark, label)
+    sales, _ = star_job.sales_with_members(_flat(spark, sf_dir), specs, store)
+    store.replace(sales.select(*columns), "sales")
+    return store.read("sales")
+
+
+def customer_return_intervals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Days between each customer's sales, beside the days since the last one."""
+    sales = _fact(spark, sf_dir, [CUSTOMER], ["customer_id", "date_id"], "intervals")
+    return customers.return_intervals(sales, _flat(spark, sf_dir).agg(F.max("sale_date")))
+
+
+def customer_cohorts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many customers of each first month buy again in later months."""
+    return customers.cohorts(_fact(spark, sf_dir, [CUSTOMER], ["customer_id", "date_id"], "cohorts"))
+
+
+def revenue_outliers(spark: SparkSession, sf_dir: str, factor: Decimal | int = 5) -> DataFrame:
+    """Days on which a store's revenue leaves its usual range."""
+    return outliers.revenue_outliers(_fact(spark, sf_dir, [STORE], ["store_id", "date_id", "sale_total_price"], "outliers"), factor)
+
+
+def bought_together(spark: SparkSession, sf_dir: str, min_customers: int = 3) -> DataFrame:
+    """Pairs of products that the same customers buy more often than by chance."""
+    store = _store(spark, "baskets")
+    sales, _ = star_job.sales_with_members(_flat(spark, sf_dir), [CUSTOMER, PRODUCT], store)
+    store.replace(sales.select("customer_id", "product_id").distinct(), "baskets")
+    return baskets.bought_together(store.read("baskets"), min_customers)
+
+
+def sales_sketches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Figures of every month, every year and all, from stored daily summaries."""
+    store = _store(spark, "sketches")
+    sales, _ = star_job.sales_with_members(_flat(spark, sf_dir), [CUSTOMER], store)
+    store.replace(sketches.daily_summaries(sales.withColumn("sale_date", date_of(F.col("date_id")))), "daily_summaries")
+    return sketches.period_figures(store.read("daily_summaries"))
+
+
+def customer_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every customer's profile over time, with the sales made under each version. The
+    history and the sales with their profiles are stored."""
+    store = _store(spark, "customer_history")
+    store.replace(profiles.profile_history(spark.read.parquet(profiles_path(sf_dir))), "profile_history")
+    history = store.read("profile_history")
+    sales = _staging(spark, sf_dir).select("source_file", "id", "customer_email", "sale_date", "sale_quantity", "sale_total_price")
+    store.replace(profiles.sales_with_profiles(sales, history), "sales_with_profiles")
+    return profiles.history_with_sales(history, store.read("sales_with_profiles"))
+
+
+def customer_matches(spark: SparkSession, sf_dir: str, max_edits: int = 2) -> DataFrame:
+    """Web-shop accounts that belong to one person under several spellings."""
+    return profiles.customer_matches(spark.read.parquet(profiles_path(sf_dir)), max_edits)
+
+
+def staging_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Staged rows that the second delivery of their files adds, removes or repeats."""
+    return deliveries.staging_changes(_staging(spark, sf_dir), read_staging(spark, redeliveries_path(sf_dir)))
+
+
+def star_redelivery_update(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How each month's figures move when files of a stored star are replaced by their
+    corrected second delivery."""
+    store = _store(spark, "redelivery")
+    star_job.write_reports(star_job.build_and_write_star(_flat(spark, sf_dir), store), store)
+    before = store.read(REPORT_TIME_SALES.name)
+    replace_deliveries(to_flat(read_staging(spark, redeliveries_path(sf_dir))), store)
+    return deliveries.monthly_movement(before, store.read(REPORT_TIME_SALES.name))
+
+
 def report_sorted_layout(spark: SparkSession, sf_dir: str) -> DataFrame:
     store = _store(spark, "layout")
     return table_jobs.sorted_layout(star_job.single_report(_flat(spark, sf_dir), REPORT_TIME_SALES.name, store), store)

@@ -24,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from petstar.session import new_run_folder
+
 REPLACE = "r"
 APPEND = "a"
 BATCH = "b"
@@ -135,3 +137,11 @@ class TableStore:
         if sort_key:
             df = df.repartitionByRange(*sort_key).sortWithinPartitions(*sort_key)
         df.write.mode("errorifexists").parquet(path)
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to the cluster's shared folder and read again. Later steps
+    start from its files, also after an executor is lost, and know its size."""
+    path = new_run_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

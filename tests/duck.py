@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import duckdb
 
-INPUT_TABLES = ["staging_sales", "sales_csv_records", "file_arrivals"]
+INPUT_TABLES = ["staging_sales", "sales_csv_records", "file_arrivals", "sales_redeliveries", "customer_profiles"]
 
 
 def duck_over(folder: str) -> duckdb.DuckDBPyConnection:

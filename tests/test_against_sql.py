@@ -48,6 +48,13 @@ DIRECT = {
     "staging_overwrite_reload": q.staging_overwrite_reload,
     "monthly_revenue_trend": q.monthly_revenue_trend,
     "category_sales_rollup": q.category_sales_rollup,
+    "customer_return_intervals": q.customer_return_intervals,
+    "customer_cohorts": q.customer_cohorts,
+    "revenue_outliers": q.revenue_outliers,
+    "bought_together": q.bought_together,
+    "staging_changes": q.staging_changes,
+    "customer_history": q.customer_history,
+    "star_redelivery_update": q.star_redelivery_update,
 }
 
 

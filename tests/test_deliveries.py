@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from petstar.operators.deliveries import files_since
+from pyspark.sql import functions as F
+
+from petstar.operators.deliveries import files_since, staging_changes
 from petstar.plans import queries as q
 from petstar.plans import star_job
-from petstar.plans.star_update import add_deliveries
+from petstar.plans.star_update import add_deliveries, replace_deliveries
 from petstar.session import new_run_folder
 from petstar.sinks.tables import TableStore
 from petstar.sources.staging import read_staging, to_flat
@@ -49,3 +51,38 @@ def test_ranks_equal_those_of_the_product_reports(spark, data_dir):
         report = star_job.single_report(rows, "report_product_sales", TableStore(spark, new_run_folder(spark, when)))
         wanted = report.select("product_name", "total_quantity", "sales_rank").collect()
         assert_same_rows([(r.product_name, r[f"quantity_{when}"], r[f"rank_{when}"]) for r in ranks if r[f"rank_{when}"]], wanted)
+
+
+def test_replaced_files_equal_a_whole_run_over_the_corrected_rows(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    first, second = (read_staging(spark, path(folder)) for path in (q.staging_path, q.redeliveries_path))
+    # Also a file that is not stored yet, and one that loses all its dated sales.
+    one = second.select("source_file").distinct().sort("source_file").first()[0]
+    gone = first.join(second.select("source_file"), "source_file", "left_anti").sort("source_file").first()["source_file"]
+    more = second.where(F.col("source_file") == one).withColumn("source_file", F.lit("made up for the test.csv"))
+    empty = first.where(F.col("source_file") == gone).limit(3).withColumn("sale_date", F.lit(None).cast("date"))
+    second = second.unionByName(more).unionByName(empty)
+    corrected = first.join(second.select("source_file").distinct(), "source_file", "left_anti").unionByName(second)
+    whole = star_job.run_star_job(corrected, TableStore(spark, new_run_folder(spark, "whole"))).store
+
+    store = TableStore(spark, new_run_folder(spark, "replaced"))
+    star_job.build_and_write_star(to_flat(first), store)
+    kept = store.read("fact_sales").join(second.select("source_file").distinct(), "source_file", "left_anti").collect()
+    seen = []
+    for _ in range(2):
+        replace_deliveries(to_flat(second), store)
+        seen.append({name: sorted(map(repr, store.read(name).collect())) for name in star_job.RUN_TABLES})
+    assert seen[0] == seen[1]
+    for name in ["fact_sales", *star_job.REPORT_TABLES]:
+        assert_same_rows(_without_ids(store.read(name)), _without_ids(whole.read(name)))
+    fact = store.read("fact_sales").collect()
+    assert set(kept) <= set(fact) and len({r.sale_id for r in fact}) == len(fact)
+
+
+def test_equal_deliveries_have_no_changes(spark, data_dir):
+    rows = read_staging(spark, q.staging_path(f"{data_dir}/sf0.001"))
+    assert staging_changes(rows, rows.repartition(5)).count() == 0
+    files = rows.select("source_file").distinct().limit(2)
+    twice = rows.join(files, "source_file", "left_semi").select(*rows.columns)
+    doubled = staging_changes(rows, twice.unionByName(twice)).agg(F.sum(F.col("copies_after") - F.col("copies_before"))).first()[0]
+    assert doubled == twice.count()
