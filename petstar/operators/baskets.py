@@ -12,20 +12,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from petstar.sinks.tables import written
+
 
 def bought_together(baskets: DataFrame, min_customers: int = 3) -> DataFrame:
     """``baskets``: each customer_id with each product_id once, as stored. Pairs that at
     least ``min_customers`` have both of, with a lift above 1: customers of both times
     all customers, against the product of the customers of each."""
+    # What is joined is stored first: a customer with very many products can then be split.
     all_customers = baskets.agg(F.count_distinct("customer_id")).scalar()
-    sold = baskets.groupBy("product_id").agg(F.count("*").alias("customers")).where(F.col("customers") >= min_customers)
-    busy = baskets.groupBy("customer_id").agg(F.count("*").alias("products"))
+    sold = written(baskets.groupBy("product_id").agg(F.count("*").alias("customers")).where(F.col("customers") >= min_customers), "sold-products")
+    busy = written(baskets.groupBy("customer_id").agg(F.count("*").alias("products")), "customer-sizes")
     held = baskets.join(sold.select("product_id"), "product_id")
 
     sized = held.join(busy, "customer_id")
     busiest = Window.partitionBy("product_id").orderBy(F.desc("products"), F.desc("customer_id"))
     left_out = sized.withColumn("place", F.row_number().over(busiest)).where(F.col("place") < min_customers)
-    rest = held.join(left_out.select("customer_id", "product_id"), ["customer_id", "product_id"], "left_anti")
+    rest = written(held.join(left_out.select("customer_id", "product_id"), ["customer_id", "product_id"], "left_anti"), "thinned-baskets")
 
     def side(name: str) -> DataFrame:
         return rest.select("customer_id", F.col("product_id").alias(name))
