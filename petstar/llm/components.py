@@ -47,9 +47,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")).union(
             edges.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
         )
-        least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
-        handed = both.join(least, "u").where("v > u").select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct()
-        lowest = handed.groupBy("hi").agg(F.min("lo").alias("m"))
+        # Stored before they are joined, so that the links of one node can be split.
+        least = stored(both.groupBy("u").agg(F.least("u", F.min("v")).alias("m")), "links")
+        handed = stored(both.join(least, "u").where("v > u").select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct(), "links")
+        lowest = stored(handed.groupBy("hi").agg(F.min("lo").alias("m")), "links")
         linked = handed.join(lowest, "hi").where("lo != m").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
         edges = stored(linked.union(lowest).distinct(), "links")
         before, mark = mark, _mark(edges)

@@ -142,20 +142,25 @@ def add_features(docs: DataFrame) -> DataFrame:
     return docs.withColumn("__features", of(F.col("text")))
 
 
-def learn_quality(labelled: DataFrame) -> QualityModel:
-    """A model from rows (text, quality), quality 1 or 0; null labels are left
-    out. About ``SAMPLE`` rows are used, chosen by hash of their text."""
-    rows = labelled.where("quality IS NOT NULL").select("text", F.col("quality").cast("int").alias("quality"))
+def labelled_sample(labelled: DataFrame) -> DataFrame:
+    """About ``SAMPLE`` of the rows with a label, chosen by hash of their id, so that
+    equal texts are drawn one by one; never more than twice as many."""
+    rows = labelled.where("quality IS NOT NULL").select("doc_id", "text", F.col("quality").cast("int").alias("quality"))
     chance = SAMPLE / max(1, rows.count())
-    drawn = rows.where(F.pmod(F.coalesce(F.xxhash64("text"), F.lit(0)), F.lit(1 << 20)) < chance * (1 << 20))
-    learned = add_features(drawn).select("__features", "quality").toPandas()
+    return rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < chance * (1 << 20)).limit(2 * SAMPLE)
+
+
+def learn_quality(labelled: DataFrame) -> QualityModel:
+    """A model from a sample of rows (doc_id, text, quality), quality 1 or 0; null labels
+    are left out."""
+    learned = add_features(labelled_sample(labelled)).select("__features", "quality").toPandas()
     x = np.stack(learned["__features"].to_list()) if len(learned) else np.zeros((0, len(FEATURES)))
     return QualityModel(x, learned["quality"].to_numpy(float))
 
 
 def add_quality(docs: DataFrame, model: QualityModel, score: str = "quality_score") -> DataFrame:
-    """``docs`` with one column more: the probability, from 0 to 1, that
-    ``text`` is good. Null and empty texts have one too."""
+    """``docs`` with a column for the probability, from 0 to 1, that ``text`` is good,
+    in place of one of that name. Null and empty texts have one too."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")

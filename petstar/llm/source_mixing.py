@@ -19,6 +19,8 @@ from petstar.llm.stored import stored
 
 #: Blocks of one source; a source's tokens are met within half of one of these.
 BLOCKS = 256
+#: Bits of a turn that tell the rows of a block apart.
+ROW_BITS = 32
 #: Exponents tried at once, and how often the range between two is tried again.
 TRIES, ROUNDS = 16, 6
 WORD = r"[^\x20\x09-\x0D]+"
@@ -96,10 +98,13 @@ def mix_sources(
     min_entropy: float | None = None,
     budget: int | None = None,
     seed: int = 0,
+    names: tuple[str, str] = ("mix_pass", "mix_turn"),
 ) -> DataFrame:
     """``docs`` (doc_id, text, source and others) as often as the mix holds each
-    row, with two columns more: mix_pass, the pass over the source (from 0), and
-    mix_turn, a number by which to sort the rows of a pass. Tokens are words.
+    row, with two columns more, called ``names``, in place of any so called: the pass
+    over the source (from 0), and the row's turn, a number by which to sort the rows of
+    a pass. Its upper bits are those of the block, its lower ones the row's own, so that
+    a block can be spread over many tasks. Tokens are words.
 
     See ``source_weights`` for the limits. A null source is a source; repeated
     rows fall into the same block; empty and null texts go with their block.
@@ -130,13 +135,15 @@ def mix_sources(
     )
     # A sequence from 1 to 0 would count down and deal the block once.
     plan = stored(dealt.where("__passes > 0"), "mix-plan")
+    kept = [c for c in docs.columns if c not in names]
     here = docs.join(plan, F.col("source").eqNullSafe(F.col("__source")) & (block == F.col("__block")))
-    return here.select(
-        *docs.columns, F.explode(F.sequence(F.lit(1), F.col("__passes"))).alias("__pass"), "__block"
-    ).select(
-        *docs.columns,
-        (F.col("__pass") - 1).alias("mix_pass"),
-        F.xxhash64(F.lit(seed), "source", "__block", F.col("__pass") - 1).alias("mix_turn"),
+    of_block = F.xxhash64(F.lit(seed), "source", "__block", F.col("__pass") - 1)
+    of_row = F.xxhash64(F.lit(seed), "doc_id", F.substring("text", 1, 64), F.col("__pass"))
+    own_bits = (1 << ROW_BITS) - 1
+    return here.select(*kept, F.explode(F.sequence(F.lit(1), F.col("__passes"))).alias("__pass"), "__block").select(
+        *kept,
+        (F.col("__pass") - 1).alias(names[0]),
+        of_block.bitwiseAND(F.lit(~own_bits)).bitwiseOR(of_row.bitwiseAND(F.lit(own_bits))).alias(names[1]),
     )
 
 

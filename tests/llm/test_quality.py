@@ -4,7 +4,8 @@ import random
 
 import numpy as np
 
-from petstar.llm.quality import QualityModel, add_quality, learn_quality
+from petstar.llm import quality
+from petstar.llm.quality import QualityModel, add_quality, labelled_sample, learn_quality
 
 
 def rows(seed: int, n: int) -> list[tuple]:
@@ -39,3 +40,12 @@ def test_odd_rows(spark):
     for model in (learn_quality(odd), learn_quality(odd.limit(0))):
         assert all(0 <= r.quality_score <= 1 for r in add_quality(odd, model).collect())
     assert add_quality(odd.limit(0), model).count() == 0
+
+
+def test_the_sample_is_bounded_with_equal_texts_and_ids(spark, monkeypatch):
+    monkeypatch.setattr(quality, "SAMPLE", 200)
+    made = [(i, None if i % 2 else f"text {i}", i % 3 % 2) for i in range(20000)]
+    sample = labelled_sample(spark.createDataFrame(made, "doc_id long, text string, quality int"))
+    assert 130 < sample.count() < 280 and 50 < sample.where("text IS NULL").count() < 150
+    same = spark.createDataFrame([(1, None, 1)] * 3000, "doc_id long, text string, quality int")
+    assert labelled_sample(same).count() <= 400
