@@ -8,6 +8,7 @@ that a lost executor never sets the work back by more than a stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from petstar.llm.language_id import UNDETERMINED, add_language, learn_languages
 from petstar.llm.line_dedup import remove_repeated_lines
@@ -35,15 +36,20 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Small sources are repeated, at most twice, in the order for training."""
-    order = ["mix_pass", "mix_turn"]
-    turns = mix_sources(docs, max_repeats=2)
+    """Small sources are repeated, at most twice, in the order for training: that of
+    the partitions, and of the rows in each."""
+    order = ("__mix_pass", "__mix_turn")
+    turns = mix_sources(docs, max_repeats=2, names=order)
     return turns.repartitionByRange(*order).sortWithinPartitions(*order).select(*docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents with their ids in a column ``piece_ids``."""
-    return add_pieces(docs, model_path())
+    """The documents, as stored, with their ids in a column ``piece_ids``. Files are read
+    in any order; ``stored_part`` and ``stored_row`` give the order for training. Columns
+    that have these names already are replaced."""
+    part = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("long")
+    placed = docs.withColumns({"stored_part": part, "stored_row": F.col("_metadata.row_index")})
+    return add_pieces(placed, model_path())
 
 
 STAGES = [
