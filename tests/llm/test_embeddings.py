@@ -36,10 +36,10 @@ def test_groups_equal_comparing_all_pairs(spark, monkeypatch, cell):
     assert near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
-@pytest.mark.parametrize("blocks", [(4096, 1024), (50, 7)])
+@pytest.mark.parametrize("blocks", [(8192, 512), (50, 7)])
 def test_top_matches_equal_sorting_all(spark, monkeypatch, blocks):
     monkeypatch.setattr(top_matches, "BLOCK_ROWS", blocks[0])
-    monkeypatch.setattr(top_matches, "BLOCK_QUERIES", blocks[1])
+    monkeypatch.setattr(top_matches, "PART_QUERIES", blocks[1])
     x = np.floor(vectors(200) * 256).astype(int)
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)] + [(7000, [1, 2])], "vec_id long, vector array<long>")
     got = top_matches.top_matches(table, table.where("vec_id % 10 = 0"), 5).collect()
@@ -52,3 +52,13 @@ def test_top_matches_equal_sorting_all(spark, monkeypatch, blocks):
     few = table.where("vec_id < 3")
     assert top_matches.top_matches(few, few.where("vec_id = 0"), 5).count() == 2
     assert top_matches.top_matches(few.limit(0), few.limit(0), 5).count() == 0
+
+
+def test_few_sums_are_resolved():
+    x = np.floor(vectors(2000) * 256)
+    scores = x[:50] @ x.T
+    cutoff = np.sort(scores, axis=1)[:, -6]
+    i, j, sums = top_matches.reaching(x[:50], x, cutoff)
+    assert len(i) < scores.size / 20
+    assert np.array_equal(sums, scores[i, j])
+    assert (scores[i, j] >= cutoff[i]).sum() == (scores >= cutoff[:, None]).sum()
