@@ -2,11 +2,12 @@
 
 A run counts when it holds at least ``min_words`` words. Around every line two
 windows are taken, the shortest run of that many words that starts with the line
-and the shortest that ends with it. The smallest line hash in a window is its
-fingerprint: equal windows choose the same one, so a repeated run always shares
-fingerprints with its first occurrence. Only windows whose fingerprint stands at
-several positions go on; they are joined by their whole content, and the windows
-forward and backward from each line extend a match to its full length both ways.
+and the shortest that ends with it. The smallest line hash in a window, where it
+stands first, is its fingerprint: equal windows choose the same one, so a repeated
+run always shares fingerprints with its first occurrence. Only windows whose
+fingerprint stands at two positions or more go on. They are joined by their whole
+content, and the windows forward and backward from each line extend a match to its
+full length both ways.
 """
 
 from __future__ import annotations
@@ -79,7 +80,7 @@ def _windows(docs: DataFrame, min_words: int) -> DataFrame:
             F.min("line").over(frame).alias("first_line"),
             F.max("line").over(frame).alias("last_line"),
             (F.max("stop").over(frame) - F.min("start").over(frame)).alias("words"),
-            F.min("hash").over(frame).alias("fingerprint"),
+            F.min(F.struct("hash", "line")).over(frame).alias("fingerprint"),
             F.xxhash64(F.collect_list("hash").over(frame)).alias("content"),
         )
 
@@ -94,9 +95,10 @@ def _windows(docs: DataFrame, min_words: int) -> DataFrame:
 def _repeated_windows(windows: DataFrame) -> DataFrame:
     """Windows whose lines stand earlier too, apart from overlaps with that
     first occurrence."""
+    position = F.struct(*KEY, "fingerprint.line")
+    shared = windows.groupBy("fingerprint.hash").agg(F.min(position).alias("a"), F.max(position).alias("b")).where("a != b")
+    candidates = windows.join(shared.select("hash"), F.col("fingerprint.hash") == F.col("hash"), "left_semi")
     place = F.struct(*KEY, "first_line", "last_line")
-    shared = windows.groupBy("fingerprint").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a != b")
-    candidates = windows.join(shared.select("fingerprint"), "fingerprint", "left_semi")
     origins = candidates.groupBy("content").agg(F.min(place).alias("origin"), F.count("*").alias("n")).where("n > 1")
     elsewhere = ~F.col("doc_id").eqNullSafe(F.col("origin.doc_id")) | (F.col("text_hash") != F.col("origin.text_hash"))
     return candidates.join(origins, "content").where(elsewhere | (F.col("first_line") > F.col("origin.last_line")))
