@@ -22,11 +22,13 @@ from petstar.llm.components import connected_components, spanning_links
 from petstar.llm.stored import stored
 from petstar.llm.top_matches import usable
 
-#: Vectors for each cell, the most cells, and vectors for each from which the
-#: centres are learned.
+#: Vectors of a label for each cell, the most cells, and vectors for each from which
+#: the centres are learned.
 CELL, MOST_CELLS, LEARNED = 1000, 4096, 16
 #: Vectors of a cell in one block.
 BLOCK = 2048
+#: Vectors compared with all centres in one go.
+PLACED = 1024
 ROUNDS = 8
 
 
@@ -40,7 +42,7 @@ def learn_centres(units: np.ndarray, cells: int) -> np.ndarray:
     """Centres of spherical k-means."""
     centres = units[np.random.default_rng(0).permutation(len(units))[:cells]]
     for _ in range(ROUNDS):
-        home = (units @ centres.T).argmax(axis=1)
+        home = np.concatenate([(units[i : i + PLACED] @ centres.T).argmax(axis=1) for i in range(0, len(units), PLACED)])
         sums = np.zeros_like(centres)
         np.add.at(sums, home, units)
         size = np.linalg.norm(sums, axis=1, keepdims=True)
@@ -79,9 +81,11 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame
     # Copies are linked anyway: one stands for all.
     copies = vectors.where(valid).groupBy("label", F.col("embedding").alias("vector"))
     nodes = stored(copies.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "vectors")
-    cells = min(MOST_CELLS, nodes.count() // CELL + 1)
+    # Only vectors of one label meet, so the largest label says how many cells are needed.
+    total, largest = nodes.groupBy("label").count().agg(F.sum("count"), F.max("count")).first()
+    cells = min(MOST_CELLS, (largest or 0) // CELL + 1)
     # With a seed, the sample is the same whenever the files are.
-    share = min(1.0, cells * LEARNED * 4 / max(1, nodes.count()))
+    share = min(1.0, cells * LEARNED * 4 / (total or 1))
     length = F.size("vector")
     lengths = [r[0] for r in nodes.select(length).distinct().limit(1000).collect()]
     centres = {}
@@ -93,14 +97,16 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame
     apart = np.sqrt(2 - 2 * least) + 1e-9
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        between = {}
         for batch in batches:
-            for n, rows in batch.groupby(batch["vector"].map(len)):
+            for (n, _), rows in batch.groupby([batch["vector"].map(len), np.arange(len(batch)) // PLACED]):
                 own_centres = shared.value.get(n, np.eye(1, n))
+                if n not in between:
+                    between = {n: np.sqrt(np.maximum(0, 2 - 2 * own_centres @ own_centres.T))}
                 close = _units(rows["vector"]) @ own_centres.T
                 home = close.argmax(axis=1)
-                between = np.sqrt(np.maximum(0, 2 - 2 * own_centres @ own_centres.T))
                 # Of two homes only the lower one's vectors go visiting.
-                visits = close[np.arange(len(rows)), home][:, None] - close <= apart * between[home] + 1e-9
+                visits = close[np.arange(len(rows)), home][:, None] - close <= apart * between[n][home] + 1e-9
                 visits &= np.arange(len(own_centres)) >= home[:, None]
                 row, cell = np.nonzero(visits)
                 yield rows.iloc[row].assign(length=n, cell=cell, home=cell == home[row])
