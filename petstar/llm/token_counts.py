@@ -36,8 +36,9 @@ HERE, BEFORE = 1, 2
 CHUNK = 256
 #: Characters scanned together, but for longer texts.
 SCANNED = 1 << 22
-#: Words and states kept. Further states are made anew each time.
-MOST_WORDS, MOST_STATES = 1 << 20, 3 << 17
+#: Words and states kept. Further states are made anew each time, and so are the counts
+#: of words with more characters than the last number.
+MOST_WORDS, MOST_STATES, KEPT = 1 << 20, 3 << 17, 64
 
 
 def _step(state: int, char: int) -> tuple[int, int]:
@@ -177,7 +178,8 @@ class TokenCounter(dict):
         for byte in word.encode("utf-8", "surrogatepass"):
             state, change = state[byte]
             count += change
-        self[word] = count
+        if len(word) <= KEPT:
+            self[word] = count
         return count
 
     def counts(self, texts: list[str | None]) -> np.ndarray:
@@ -210,9 +212,15 @@ class TokenCounter(dict):
 
 
 def read_tokenizer(path: str) -> TokenCounter:
-    """From the JSON file of a byte-level byte-pair tokenizer."""
+    """From the JSON file of a byte-level byte-pair tokenizer that leaves texts as they
+    are and cuts them into words as above. Other files are refused."""
     with open(path, encoding="utf-8") as file:
         held = json.load(file)
+    cut, model = held.get("pre_tokenizer") or {}, held["model"]
+    plain = cut.get("type") == "ByteLevel" and cut.get("use_regex", True) and not cut.get("add_prefix_space")
+    changed = held.get("normalizer") or any(model.get(x) for x in ("continuing_subword_prefix", "end_of_word_suffix", "ignore_merges", "dropout"))
+    if model.get("type") != "BPE" or not plain or changed:
+        raise ValueError(f"{path} is no plain byte-level byte-pair tokenizer")
     # The file writes bytes as characters: printable ones as themselves, the
     # others in turn as the characters from 256 on.
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]

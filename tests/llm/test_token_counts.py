@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import json
 import os
 import random
 
@@ -34,3 +35,13 @@ def test_column_with_odd_rows(spark):
     got = docs.select("doc_id", token_count(spark, docs["text"], PATH).alias("n")).collect()
     assert sorted(map(str, map(tuple, got))) == ["(1, 0)", "(1, 0)", "(2, 0)", "(None, 2)"]
     assert docs.limit(0).select(token_count(spark, docs["text"], PATH)).count() == 0
+
+
+def test_other_tokenizers_are_refused(tmp_path):
+    with open(PATH, encoding="utf-8") as file:
+        held = json.load(file)
+    other = tmp_path / "other.json"
+    for change in ({"normalizer": {"type": "Lowercase"}}, {"pre_tokenizer": None}, {"model": held["model"] | {"end_of_word_suffix": "</w>"}}):
+        other.write_text(json.dumps(held | change), encoding="utf-8")
+        with pytest.raises(ValueError, match="no plain"):
+            read_tokenizer(str(other))
