@@ -26,7 +26,8 @@ from sentencepiece import sentencepiece_model_pb2
 from petstar.llm.bpe_pairs import Neighbours
 
 MARK = "▁"  # stands for a space
-MOST_WORDS = 1 << 19
+#: Words whose ids are kept, and the most characters of such a word.
+MOST_WORDS, KEPT = 1 << 19, 64
 #: Texts whose ids are held at once.
 ROWS = 500
 #: What a byte costs in a unigram model, below all of its pieces.
@@ -73,7 +74,9 @@ class PieceEncoder(dict):
         if len(self) > MOST_WORDS:
             self.clear()
             self.pairs.forget(MOST_WORDS)
-        self[word] = ids = array("i", self._best(word)).tobytes()
+        ids = array("i", self._best(word)).tobytes()
+        if len(word) <= KEPT:
+            self[word] = ids
         return ids
 
     def _best(self, word: str) -> list[int]:
