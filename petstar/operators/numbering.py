@@ -5,9 +5,10 @@ row into one task. Here rows are range-partitioned on the order (plus a unique
 per-row tie-break, so even a group of identical rows spreads over partitions),
 sorted inside each partition, and tagged with ``monotonically_increasing_id``,
 whose high bits are the partition index and low bits the position inside the
-partition. The tagged frame is checkpointed to the shared checkpoint folder
-(range bounds are sampled, so the counting pass and the numbering pass must see
-the same materialised partitions, and a lost executor must not re-draw them).
+partition. The tagged frame is written to the shared checkpoint folder (range
+bounds are sampled, so the counting pass and the numbering pass must see the
+same tags, and a lost executor must not re-draw them). Written as a table, its
+rows take little room, and counting reads the tags only.
 Per-partition counts (one row per partition, a bounded table) give running
 offsets, which are broadcast back: ``id = offset + position + 1``.
 """
@@ -19,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from petstar.sinks.tables import written
+
 _POS = "__pos"
 _PID = "__pid"
 _TIE = "__tie"
@@ -38,13 +41,13 @@ def dense_number(df: DataFrame, id_column: str, order: Sequence[Column | str], a
     nulls last; pass Column sort expressions for other placements). Ties are
     numbered in an arbitrary but fixed order."""
     sort_cols = _sort_columns(order) + [F.col(_TIE).asc()]
-    tagged = (
+    tagged = written(
         df.withColumn(_TIE, F.monotonically_increasing_id())
         .repartitionByRange(*sort_cols)
         .sortWithinPartitions(*sort_cols)
         .withColumn(_POS, F.monotonically_increasing_id())
-        .drop(_TIE)
-        .checkpoint(eager=True)
+        .drop(_TIE),
+        "numbered",
     )
     counts = tagged.groupBy(F.shiftright(F.col(_POS), 33).alias(_PID)).count()
     # One row per partition: the running offset is a small single-task window.

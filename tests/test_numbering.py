@@ -49,6 +49,11 @@ def test_dense_number_of_empty_frame(spark):
     assert dense_number(df, "row_id", ["name"]).count() == 0
 
 
+def test_numbered_rows_are_stored_as_a_table(spark):
+    numbered = dense_number(spark.createDataFrame(_rows(50), "name string, grp int, payload int"), "row_id", ["name"])
+    assert all(path.endswith(".parquet") for path in numbered.inputFiles()) and numbered.inputFiles()
+
+
 def test_dense_rank_desc_matches_brute_force(spark):
     rnd = random.Random(3)
     values = [rnd.choice([None, 1, 2, 2, 5, 9, 9, 9, 40]) for _ in range(400)]
