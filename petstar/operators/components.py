@@ -17,7 +17,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     pointers are stored before they are joined, so that adaptive planning can split the
     links of a node that has very many."""
     once = links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    ends = written(once.union(once.select(F.col("b").alias("a"), F.col("a").alias("b"))), "link-ends")
+    both = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    ends = written(once.select(F.inline(both)), "link-ends")
     points = written(ends.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("component")), "components")
     while True:
         of_neighbour = points.select(F.col("node").alias("b"), F.col("component").alias("near"))

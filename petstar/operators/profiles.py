@@ -105,19 +105,32 @@ def similar_names(people: DataFrame, max_edits: int) -> DataFrame:
     Names so close have a common form after removing as many characters from each. Long
     names, which have too many such forms, share one of ``max_edits`` + 1 equal parts,
     moved by no more than the edits. Only names that meet in this way are compared, so a
-    date that many give without being born on it makes no pairs of all of them."""
+    date that many give without being born on it makes no pairs of all of them.
+
+    There are a hundred forms to a name, so only their hashes and the people's numbers
+    are joined. Names and dates are compared for the pairs that meet. As the forms take
+    much more room than the people they come from, they are never broadcast, and people
+    are spread over as many tasks as a shuffle has."""
+    tasks = int(people.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbered = written(people.repartition(tasks).select(F.monotonically_increasing_id().alias("number"), "person", "born", "name"), "numbered-people")
     size = F.length("name")
-    forms = people.where(size <= SHORT_NAME + max_edits).select("person", "born", "name", F.explode(_shortened(F.col("name"), max_edits)).alias("form"))
-    long = people.where(size > SHORT_NAME)
 
-    def met(left: DataFrame, right: DataFrame) -> DataFrame:
-        sides = [side.select("born", "form", F.col("person").alias(p), F.col("name").alias(n)) for side, p, n in ((left, "a", "name_a"), (right, "b", "name_b"))]
-        return sides[0].join(sides[1], ["born", "form"]).where("a < b").select("a", "b", "name_a", "name_b")
+    def hashed(some: DataFrame, forms: Column) -> DataFrame:
+        return some.select("number", "born", F.explode(forms).alias("form")).select("number", F.xxhash64("born", "form").alias("form"))
 
-    of_parts = [long.select("person", "born", "name", F.explode(x).alias("form")) for x in (_parts(F.col("name"), max_edits + 1), _parts(F.col("name"), max_edits + 1, max_edits))]
-    pairs = [met(forms, forms), met(*of_parts), met(*reversed(of_parts))]
-    close = F.levenshtein("name_a", "name_b") <= max_edits
-    return reduce(DataFrame.union, pairs).distinct().where(close).select("a", "b")
+    def met(left: DataFrame, right: DataFrame) -> DataFrame:
+        sides = [side.select("form", F.col("number").alias(n)) for side, n in ((left, "a"), (right, "b"))]
+        return sides[0].join(sides[1].hint("merge"), "form").where("a < b").select("a", "b")
+
+    forms = hashed(numbered.where(size <= SHORT_NAME + max_edits), _shortened(F.col("name"), max_edits))
+    long = numbered.where(size > SHORT_NAME)
+    of_parts = [hashed(long, x) for x in (_parts(F.col("name"), max_edits + 1), _parts(F.col("name"), max_edits + 1, max_edits))]
+    pairs = reduce(DataFrame.union, [met(forms, forms), met(*of_parts), met(*reversed(of_parts))]).distinct()
+    for side in ("a", "b"):
+        named = numbered.select(F.col("number").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in ("person", "born", "name")))
+        pairs = pairs.join(named, side)
+    close = (F.col("born_a") == F.col("born_b")) & (F.levenshtein("name_a", "name_b") <= max_edits)
+    return pairs.where(close).select(F.least("person_a", "person_b").alias("a"), F.greatest("person_a", "person_b").alias("b"))
 
 
 def customer_matches(saves: DataFrame, max_edits: int = 2) -> DataFrame:

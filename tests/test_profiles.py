@@ -54,6 +54,14 @@ def test_matches_equal_comparing_all_accounts(spark, monkeypatch, short, most):
     assert {tuple(r) for r in found.collect()} == all_pairs(accounts, most)
 
 
+def test_forms_of_names_are_joined_as_hashes_and_never_broadcast(spark):
+    people = [("a", BORN, "ann lee"), ("b", BORN, "anne lee"), ("c", dt.date(1981, 1, 1), "ann lee"), ("d", BORN, "roberta lee")]
+    found = profiles.similar_names(spark.createDataFrame(people, "person string, born date, name string"), 2)
+    assert [tuple(r) for r in found.collect()] == [("a", "b")]
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin [form" in plan and "BroadcastHashJoin [form" not in plan
+
+
 def test_no_accounts(spark):
     assert customer_matches(spark.createDataFrame([], SCHEMA)).count() == 0
 
