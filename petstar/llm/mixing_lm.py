@@ -26,6 +26,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -133,6 +134,16 @@ def _gate(seen: np.ndarray) -> np.ndarray:
     return np.minimum(np.log2(seen + 1).astype(np.int8), GATES - 1)
 
 
+def _packed(table: np.ndarray) -> tuple[bytes, int, str, tuple[int, ...]]:
+    """A table as it is broadcast. Each executor keeps a copy on disk, and a table of few
+    texts is mostly zeros, so it is compressed."""
+    return pa.compress(np.ascontiguousarray(table).data.cast("B"), "zstd", asbytes=True), table.nbytes, table.dtype.str, table.shape
+
+
+def _unpacked(data: bytes, size: int, kind: str, shape: tuple[int, ...]) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data, size, "zstd"), kind).reshape(shape)
+
+
 class MixingModel:
     """``counts``: by slot, of zeros and of ones."""
 
@@ -143,6 +154,12 @@ class MixingModel:
             zeros, ones = counts[at : at + PART].T.astype(np.float32)
             self.odds[at : at + PART], self.gates[at : at + PART] = _log_odds(ones, zeros), _gate(zeros + ones)
 
+    def __getstate__(self) -> dict:
+        return vars(self) | {"odds": _packed(self.odds), "gates": _packed(self.gates)}
+
+    def __setstate__(self, state: dict) -> None:
+        vars(self).update(state, odds=_unpacked(*state["odds"]), gates=_unpacked(*state["gates"]))
+
     def log10(self, units: list[bytes]) -> np.ndarray:
         """The log10 probability of what each unit stands for."""
         total = np.zeros(len(units))
@@ -268,16 +285,16 @@ def learn_model(units: DataFrame) -> MixingModel:
     for row in parts.toLocalIterator():
         counts[row.part * PART : (row.part + 1) * PART] = np.frombuffer(row.counts, np.float16)
     counts = counts.reshape(-1, 2)
-    known = seen.sparkSession.sparkContext.broadcast(counts)
+    known = seen.sparkSession.sparkContext.broadcast(_packed(counts))
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        yield pd.DataFrame({"aims": [_aims(known.value, batches).ravel()]})
+        yield pd.DataFrame({"aims": [_aims(_unpacked(*known.value), batches).ravel()]})
 
     mixed = seen.sortWithinPartitions(F.xxhash64("unit"))
     aims = np.zeros((GATES, PREDICTORS + 1, PREDICTORS))
     for row in mixed.mapInPandas(learn, "aims array<double>").collect():
         aims += np.reshape(row.aims, aims.shape)
-    known.unpersist()
+    known.destroy()
     return MixingModel(counts, _best_weights(aims))
 
 

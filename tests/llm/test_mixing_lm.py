@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import pickle
 import random
 import re
 from collections import Counter
@@ -90,3 +91,15 @@ def test_every_unit_teaches_the_weights():
     alone = [mixing_lm._lessons(counts, weights, [unit], times[i : i + 1]) for i, unit in enumerate(units)]
     assert all(np.abs(lessons).sum() > 0 for lessons in alone)
     assert np.allclose(sum(alone), mixing_lm._lessons(counts, weights, units, times), rtol=1e-4, atol=1e-3)
+
+
+def test_model_of_few_texts_is_small_when_sent():
+    counts = np.zeros((1 << 20, 2), np.float16)
+    counts[::1000] = 3, 5
+    weights = np.full((mixing_lm.GATES, mixing_lm.PREDICTORS), mixing_lm.FIRST_WEIGHT)
+    model = mixing_lm.MixingModel(counts, weights)
+    sent = pickle.dumps(model)
+    assert len(sent) < counts.nbytes / 20
+    units = [b"north", b"southern", b"a pol"]
+    assert pickle.loads(sent).log10(units).tolist() == model.log10(units).tolist()
+    assert np.array_equal(mixing_lm._unpacked(*mixing_lm._packed(counts)), counts)
