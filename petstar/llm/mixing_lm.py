@@ -20,9 +20,9 @@ followed last time after the same word. It adapts as it goes along the text.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, count, islice, repeat
 
 import numpy as np
 import pandas as pd
@@ -45,8 +45,9 @@ REACH = max(CONTEXTS)
 #: Units scored side by side, and bytes after which a longer word is cut. The
 #: parts of a word know the bytes before them.
 LANES, WIDTH = 1 << 13, 32
-#: Different words, and borders, counted before they are handed on.
-HELD, BORDERS = 1 << 19, 1 << 22
+#: Different words, and borders, counted before they are handed on; and borders after which
+#: equal ones are first counted together.
+HELD, BORDERS, TOGETHER = 1 << 19, 1 << 21, 1 << 20
 #: Words that make up more than one in so many are looked up where the texts are.
 #: There can't be more of them than this number.
 COMMON = 1_000_000
@@ -141,7 +142,10 @@ def _packed(table: np.ndarray) -> tuple[bytes, int, str, tuple[int, ...]]:
 
 
 def _unpacked(data: bytes, size: int, kind: str, shape: tuple[int, ...]) -> np.ndarray:
-    return np.frombuffer(pa.decompress(data, size, "zstd"), kind).reshape(shape)
+    # Numpy keeps a table of its own in large pages of memory, where slots are reached faster.
+    table = np.empty(size, np.uint8)
+    pa.CompressedInputStream(pa.BufferReader(data), "zstd").readinto(table)
+    return table.view(kind).reshape(shape)
 
 
 class MixingModel:
@@ -225,26 +229,36 @@ def corpus_units(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = {True: Counter(), False: Counter()}
-        borders, sizes = {True: [], False: []}, {True: 0, False: 0}
+        borders, held, last, size = [], 0, [], 0
+
+        def together(codes: list[np.ndarray], times: list[np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
+            at, different = pd.factorize(np.concatenate(codes))
+            return different, np.bincount(at, times and np.concatenate(times))
 
         def handed(out: bool) -> Iterator[pd.DataFrame]:
             yield rows([*words[out]], [*words[out].values()], True, out)
             words[out] = Counter()
-            if borders[out]:
-                at, codes = pd.factorize(np.concatenate(borders[out]))
+            if borders:
+                codes, times = together(*map(list, zip(*borders)))
                 raw = codes.astype(">i8").tobytes()
-                yield rows([raw[i - REACH - 1 : i] for i in range(8, len(raw) + 1, 8)], np.bincount(at), False, out)
-            borders[out], sizes[out] = [], 0
+                yield rows([raw[i - REACH - 1 : i] for i in range(8, len(raw) + 1, 8)], times, False, False)
+                borders.clear()
 
         for batch in batches:
             for text, out in zip(batch["text"], batch["held_out"].fillna(False).astype(bool)):
                 own = _tokens(text)
                 words[out].update(own)
                 if not out:  # borders only teach the model
-                    borders[out].append(_borders(own)[0])
-                    sizes[out] += len(borders[out][-1])
-                if len(words[out]) > HELD or sizes[out] > BORDERS:
+                    last.append(_borders(own)[0])
+                    size += len(last[-1])
+                if size > TOGETHER:
+                    borders.append(together(last))
+                    held, last, size = held + len(borders[-1][0]), [], 0
+                if len(words[out]) > HELD or held > BORDERS:
                     yield from handed(out)
+                    held = 0
+        if last:
+            borders.append(together(last))
         yield from handed(True)
         yield from handed(False)
 
@@ -315,9 +329,9 @@ class BorderScores:
         return self.scores[at]
 
 
-def _key(word: bytes) -> int:
-    """A word's hash, the lowest bit free."""
-    return xxhash.xxh3_64_intdigest(word) - (1 << 63) & -2
+def _keys(words: list[bytes]) -> np.ndarray:
+    """The words' hashes, the lowest bit free."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64) & -2
 
 
 def _repeats(words: np.ndarray, sizes: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
@@ -327,7 +341,7 @@ def _repeats(words: np.ndarray, sizes: np.ndarray, end: int) -> tuple[np.ndarray
     words went before, and is refined with each answer."""
     place, text = np.arange(len(words)), np.repeat(np.arange(len(sizes)), sizes)
     before = np.concatenate([[end], words[:-1]])
-    order = np.argsort(before, kind="stable")
+    order = np.sort(before << 32 | place) & 0xFFFFFFFF  # by the word before, then by place
     again = np.flatnonzero((before[order[1:]] == before[order[:-1]]) & (text[order[1:]] == text[order[:-1]]))
     guessed, source = order[again + 1], order[again]
     hit = np.zeros(len(words), bool)
@@ -346,23 +360,21 @@ def _repeats(words: np.ndarray, sizes: np.ndarray, end: int) -> tuple[np.ndarray
     return hit, np.bincount(text[guessed], np.log10(np.where(answers, chance, 1 - chance)), len(sizes))
 
 
-class WordPlaces(dict):
+class WordPlaces(defaultdict):
     """From a word to its number here. ``found`` gives for such numbers the words' places
     among common words, or -1, and their hashes."""
 
     def __init__(self, at_key: dict[int, int]) -> None:
-        self.at_key, self.new = at_key, []
+        super().__init__(count().__next__)
+        self.at_key = at_key
         self.known = np.empty((2, 0), np.int64)
 
-    def __missing__(self, word: bytes) -> int:
-        self[word] = number = len(self)
-        self.new.append(_key(word))
-        return number
-
     def found(self, numbers: np.ndarray) -> np.ndarray:
-        if self.new:
-            common = [self.at_key.get(key, -1) for key in self.new]
-            self.known, self.new = np.concatenate([self.known, [common, self.new]], axis=1), []
+        new = len(self) - self.known.shape[1]
+        if new:
+            keys = _keys([*islice(reversed(self), new)][::-1])
+            common = np.fromiter(map(self.at_key.get, keys.tolist(), repeat(-1)), np.int64, new)
+            self.known = np.concatenate([self.known, [common, keys]], axis=1)
         return self.known.take(numbers, axis=1)
 
 
@@ -385,7 +397,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
             of = x["unit"].to_list()
             base = np.log10(x["trained"].to_numpy(float) + 1) - unit
             common = x["everywhere"] > (everywhere or 0) / COMMON
-            yield pd.DataFrame({"key": map(_key, of), "known": x["trained"] > 0, "common": common, "base": base, "model": model.value.log10(of)})
+            yield pd.DataFrame({"key": _keys(of), "known": x["trained"] > 0, "common": common, "base": base, "model": model.value.log10(of)})
 
     scored = stored(words.mapInPandas(score, "key long, known boolean, common boolean, base double, model double"), "scored-words")
     common = scored.where("common").toPandas()
@@ -394,7 +406,6 @@ def score_texts(docs: DataFrame) -> DataFrame:
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         at_key, values = table.value
         borders, places = BorderScores(model.value), WordPlaces(at_key)
-        names = ["n_tokens", "n_bytes", "known", "base", "model", "rest"]
         for batch in batches:
             upto = np.cumsum([len(text or "") for text in batch["text"]]) // TEXTS
             for _, x in batch.groupby(upto):
@@ -404,18 +415,19 @@ def score_texts(docs: DataFrame) -> DataFrame:
                 sizes = np.array([len(of) for of in own])
                 words = np.fromiter(map(places.__getitem__, chain.from_iterable(own)), np.int64, sizes.sum())
                 again, totals = _repeats(words, sizes, places[b""])
-                cuts = np.cumsum(sizes)[:-1]
-                rows, codes = [], []
-                for of, total, repeated, found, keys in zip(own, totals, *(np.split(y, cuts) for y in (again, *places.found(words)))):
-                    rare = found < 0
-                    known, base = values[found[~rare], :2].sum(axis=0)
-                    total += values[found[~rare & ~repeated], 2].sum()
+                found, keys = places.found(words)
+                text, rare = np.repeat(np.arange(len(own)), sizes), found < 0
+                known, base, spelled = values.take(found[~rare], axis=0).T
+                total = lambda x: np.bincount(text[~rare], x, len(own))
+                scored = pd.DataFrame({"n_tokens": sizes, "n_bytes": [sum(map(len, of)) + len(of) for of in own]}, x.index)
+                scored["known"], scored["base"], scored["model"] = total(known), total(base), totals + total(spelled * ~again[~rare])
+                scored["rest"] = np.split((keys | again)[rare], np.cumsum(np.bincount(text[rare], minlength=len(own)))[:-1])
+                codes = []
+                for of, repeated in zip(own, np.split(again, np.cumsum(sizes)[:-1])):
                     near, word = _borders(of)
                     codes.append(near[~repeated[word]])
-                    rows.append((len(of), sum(map(len, of)) + len(of), known, base, total, keys[rare] | repeated[rare]))
                 scores = np.concatenate([[0], np.cumsum(borders.of(np.concatenate(codes)))])
                 ends = np.cumsum([len(near) for near in codes])
-                scored = pd.DataFrame(rows, columns=names, index=x.index)
                 scored["model"] += np.diff(scores[ends], prepend=0)
                 yield pd.concat([x[["row", "doc_id", "held_out"]], scored], axis=1)
 

@@ -103,3 +103,20 @@ def test_model_of_few_texts_is_small_when_sent():
     units = [b"north", b"southern", b"a pol"]
     assert pickle.loads(sent).log10(units).tolist() == model.log10(units).tolist()
     assert np.array_equal(mixing_lm._unpacked(*mixing_lm._packed(counts)), counts)
+
+
+def test_units_are_counted_over_many_parts(spark, monkeypatch):
+    monkeypatch.setattr(mixing_lm, "TOGETHER", 5)
+    monkeypatch.setattr(mixing_lm, "HELD", 20)
+    draw = random.Random(5)
+    rows = [(i, " ".join(str(draw.randrange(60)) for _ in range(9)), i % 3 == 0, 0) for i in range(90)]
+    seen, everywhere, borders = Counter(), Counter(), Counter()
+    for _, text, out, _ in rows:
+        words = [x.encode() for x in tokens(text)]
+        everywhere.update(words)
+        if not out:
+            seen.update(words)
+            borders.update(int(code).to_bytes(mixing_lm.REACH + 1) for code in mixing_lm._borders(words)[0])
+    got = mixing_lm.corpus_units(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {bytes(r.unit): (r.trained, r.everywhere) for r in got if r.is_word} == {x: (seen[x], n) for x, n in everywhere.items()}
+    assert {bytes(r.unit): r.trained for r in got if not r.is_word} == borders
