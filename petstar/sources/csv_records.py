@@ -14,6 +14,7 @@ while the rejected list is small).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -36,23 +37,24 @@ class CsvLoad:
     rejected: DataFrame
 
 
+def record_parser() -> Callable[[DataFrame], DataFrame]:
+    """``parse_records`` for many tables, whose hundreds of column expressions are
+    built only once."""
+    raw, fields = split_record(F.col("record")).alias(_RAW), field_count(F.col("record")).alias(_FIELDS)
+    bad_column, bad_value = first_failure(_RAW, _FIELDS)
+    typed = [*typed_fields(_RAW), bad_column.alias("bad_column"), bad_value.alias("bad_value")]
+
+    def parse(records: DataFrame) -> DataFrame:
+        split = records.where(F.col("record_no") > 0).select(F.col("file_name").alias("source_file"), "record_no", raw, fields)
+        return split.select("source_file", "record_no", *typed)
+
+    return parse
+
+
 def parse_records(records: DataFrame) -> DataFrame:
     """Data records (header skipped) with their raw fields split, the typed
     staging columns and the first failing field (null when clean)."""
-    split = records.where(F.col("record_no") > 0).select(
-        F.col("file_name").alias("source_file"),
-        "record_no",
-        split_record(F.col("record")).alias(_RAW),
-        field_count(F.col("record")).alias(_FIELDS),
-    )
-    bad_column, bad_value = first_failure(_RAW, _FIELDS)
-    return split.select(
-        "source_file",
-        "record_no",
-        *typed_fields(_RAW),
-        bad_column.alias("bad_column"),
-        bad_value.alias("bad_value"),
-    )
+    return record_parser()(records)
 
 
 def rejected_files(parsed: DataFrame) -> DataFrame:
