revenue_outliers: take each day's median once, not once for each value

Symptom: Nearly all of the time went into one task that looks at each day beside its 28 days before, and that task grew with the sales.
Evidence: Spark filters before it adds the columns that the filter names, so the plan held the median inside the function over the 28 values and sorted them again for each value. That stage took 113 of 117 s over 550,000 sales.
Fix: The median is repeated beside the values and so taken outside that function, and values are sorted by sort_array, which needs no comparing function. Rows are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1627 -> 292 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 156 -> 8 s, peak JVM execution memory of a task 88 -> 88 MB; at 6 GB of input CPU 8985 -> 693 s, shuffle 0.32 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 832 -> 28 s, peak JVM execution memory of a task 218 -> 218 MB; with hot keys, at 1 GB of input CPU 1478 -> 279 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 143 -> 8 s, peak JVM execution memory of a task 88 -> 88 MB.

@@ -16,7 +16,7 @@ USUAL_DAYS = 28
 
 def _middle_two(values: Column) -> Column:
     """The sum of the middle two of ``USUAL_DAYS`` values, twice their median."""
-    ordered = F.array_sort(values)
+    ordered = F.sort_array(values)
     return F.get(ordered, F.lit(USUAL_DAYS // 2 - 1)) + F.get(ordered, F.lit(USUAL_DAYS // 2))
 
 
@@ -38,7 +38,10 @@ def revenue_outliers(sales: DataFrame, factor: Decimal | int = 5) -> DataFrame:
     before = F.collect_list("cents").over(store.rowsBetween(-USUAL_DAYS, -1))
     ranged = filled.withColumn("before", before).where(F.size("before") == USUAL_DAYS)
     ranged = ranged.withColumn("usual", _middle_two(F.col("before")))  # in half cents
-    ranged = ranged.withColumn("spread", _middle_two(F.transform("before", lambda x: F.abs(2 * x - F.col("usual")))))  # in quarters
+    # Repeated beside the values, the median is taken once a day. Named inside the function, it would be
+    # taken again for each value, as Spark filters before it adds the columns that the filter names.
+    away = F.zip_with("before", F.array_repeat("usual", USUAL_DAYS), lambda x, usual: F.abs(2 * x - usual))
+    ranged = ranged.withColumn("spread", _middle_two(away))  # in quarters
     far = 2 * F.abs(2 * F.col("cents") - F.col("usual")) > F.lit(Decimal(factor)) * F.col("spread")
     return ranged.where((F.col("spread") > 0) & far).select(
         "store_id",
