@@ -70,15 +70,11 @@ def fact_rows(
     return rows
 
 
-def build_fact(
-    flat: DataFrame,
-    dims: Mapping[str, DataFrame],
-    exact_dimensions: Iterable[str] = (),
-) -> DataFrame:
-    """``fact_rows`` with all dimensions, numbered. ``sale_id`` numbers rows by
-    ``source_file``, then ``source_row_id`` with nulls first, then the other
+def number_sales(rows: DataFrame) -> DataFrame:
+    """The rows of ``fact_rows`` with all dimensions, numbered. ``sale_id`` numbers rows
+    by ``source_file``, then ``source_row_id`` with nulls first, then the other
     fact columns."""
-    rows = fact_rows(flat, dims, exact_dimensions).select(*[c for c in FACT_COLUMNS if c != "sale_id"])
+    rows = rows.select(*[c for c in FACT_COLUMNS if c != "sale_id"])
     # Rows equal in file and row number are ordered by their other columns,
     # so the numbering is reproducible; identical rows are interchangeable.
     tie_break = [F.col(c).asc_nulls_last() for c in FACT_COLUMNS[2:-1]]
@@ -87,3 +83,12 @@ def build_fact(
         "sale_id",
         [F.col("source_file").asc_nulls_last(), F.col("source_row_id").asc_nulls_first(), *tie_break],
     ).select(*FACT_COLUMNS)
+
+
+def build_fact(
+    flat: DataFrame,
+    dims: Mapping[str, DataFrame],
+    exact_dimensions: Iterable[str] = (),
+) -> DataFrame:
+    """``fact_rows`` with all dimensions, numbered by ``number_sales``."""
+    return number_sales(fact_rows(flat, dims, exact_dimensions))

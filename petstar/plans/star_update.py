@@ -12,12 +12,12 @@ its sales get new ones, unless they are the same as those stored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from petstar.functions.keys import member_hash
 from petstar.operators.dimensions import DIMENSIONS, DimensionSpec, build_dimension, date_dimension, shared_member_hashes
-from petstar.operators.fact import build_fact, fact_rows
+from petstar.operators.fact import build_fact, fact_rows, number_sales
 from petstar.operators.mart import Star
 from petstar.plans.star_job import read_star, write_reports
 from petstar.schemas import FACT_COLUMNS
@@ -60,11 +60,12 @@ def add_deliveries(flat: DataFrame, store: TableStore) -> Star:
     return star
 
 
-def _contents(sales: DataFrame) -> DataFrame:
-    """One row for each file that tells whether its sales are the same, in any order."""
+def _contents(sales: DataFrame, *more: Column) -> DataFrame:
+    """One row for each file that tells whether its sales are the same, in any order,
+    with ``more`` totals of them."""
     columns = [c for c in FACT_COLUMNS if c != "sale_id"]
-    sums = [F.sum(hashed.cast("decimal(38,0)")) for hashed in member_hash(columns, "sale")]
-    return sales.groupBy("source_file").agg(F.struct(F.count("*"), *sums).alias("content"))
+    sums = [F.sum(hashed.cast("decimal(38,0)")).alias(f"sum_{n}") for n, hashed in enumerate(member_hash(columns, "sale"))]
+    return sales.groupBy("source_file").agg(F.struct(F.count("*").alias("sales"), *sums).alias("content"), *more)
 
 
 def replace_deliveries(flat: DataFrame, store: TableStore) -> Star:
@@ -73,13 +74,15 @@ def replace_deliveries(flat: DataFrame, store: TableStore) -> Star:
     doing it again changes nothing."""
     dims, exact = _with_members_of(flat, store)
     fact = store.read("fact_sales")
-    before = _contents(fact).withColumnRenamed("content", "stored")
-    files = flat.select("source_file").distinct().join(_contents(fact_rows(flat, dims, exact)), "source_file", "left").join(before, "source_file", "left")
+    stored = written(_contents(fact, F.max("sale_id").alias("sale_id")), "stored-files")
+    delivered = written(fact_rows(flat, dims, exact), "delivered-sales")
+    before = stored.select("source_file", F.col("content").alias("stored"))
+    files = flat.select("source_file").distinct().join(_contents(delivered), "source_file", "left").join(before, "source_file", "left")
     changed = written(files.where(~F.col("content").eqNullSafe(F.col("stored"))).select("source_file"), "changed-files")
     if not changed.isEmpty():
-        new = build_fact(flat.join(changed, "source_file", "left_semi"), dims, exact)
+        new = number_sales(delivered.join(changed, "source_file", "left_semi"))
         kept = fact.join(changed, "source_file", "left_anti")
-        store.replace(kept.unionByName(_after(new, fact, "sale_id")), "fact_sales")
+        store.replace(kept.unionByName(_after(new, stored, "sale_id")), "fact_sales")
     star = read_star(store)
     write_reports(star, store)
     return star

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from petstar.operators import fact
 from petstar.operators.deliveries import files_since, staging_changes
+from petstar.operators.dimensions import HASHED_DIMENSIONS
 from petstar.plans import queries as q
 from petstar.plans import star_job
 from petstar.plans.star_update import add_deliveries, replace_deliveries
@@ -79,6 +81,25 @@ def test_replaced_files_equal_a_whole_run_over_the_corrected_rows(spark, data_di
     assert set(kept) <= set(fact) and len({r.sale_id for r in fact}) == len(fact)
 
 
+def test_delivered_sales_are_joined_to_each_dimension_once(spark, data_dir, monkeypatch):
+    first = read_staging(spark, q.staging_path(f"{data_dir}/sf0.001"))
+    name = first.where("sale_date IS NOT NULL").agg(F.min("source_file")).first()[0]
+    one = first.where((F.col("source_file") == name) & F.col("sale_date").isNotNull()).limit(5)
+    # Made up for the test: the file comes again with repeated rows that name nobody.
+    unnamed = one.withColumns({c: F.lit(None).cast(first.schema[c].dataType) for c in ("id", "customer_email", "store_name", "sale_total_price")})
+    store = TableStore(spark, new_run_folder(spark, "joined-once"))
+    stored = star_job.build_and_write_star(to_flat(first), store).fact
+    highest = stored.count()
+
+    joined, lookup = [], fact.member_lookup
+    monkeypatch.setattr(fact, "member_lookup", lambda dim, spec: joined.append(spec.name) or lookup(dim, spec))
+    after = replace_deliveries(to_flat(unnamed.unionByName(unnamed)), store).fact
+    assert sorted(joined) == sorted(spec.name for spec in HASHED_DIMENSIONS)
+    sales = after.where(F.col("source_file") == name).collect()
+    assert sorted(r.sale_id for r in sales) == list(range(highest + 1, highest + 11))
+    assert {(r.source_row_id, r.sale_total_price) for r in sales} == {(None, None)}
+
+
 def test_equal_deliveries_have_no_changes(spark, data_dir):
     rows = read_staging(spark, q.staging_path(f"{data_dir}/sf0.001"))
     assert staging_changes(rows, rows.repartition(5)).count() == 0
