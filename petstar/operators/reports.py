@@ -52,16 +52,23 @@ def _typed(df: DataFrame, spec: ReportSpec) -> DataFrame:
     return df.select(*[F.col(n).cast(t).alias(n) for n, t in spec.columns])
 
 
-def product_totals(fact: DataFrame) -> DataFrame:
-    """Per product id: rows, quantity, exact revenue and the quantity moments
-    the rating correlation needs."""
+def product_totals(fact: DataFrame, *more: Column) -> DataFrame:
+    """Per product id: rows, quantity, exact revenue, the quantity moments
+    the rating correlation needs, and ``more`` totals."""
     return fact.groupBy("product_id").agg(
         *_sales_measures(),
         F.sum(F.col("sale_quantity").cast("long") * F.col("sale_quantity").cast("long")).alias("quantity_squares"),
         F.count("sale_quantity").alias("quantity_rows"),
+        *more,
     )
 
 
+def supplied_product_totals(fact: DataFrame) -> DataFrame:
+    """``product_totals`` with the id of each product's supplier. The supplier's columns
+    are columns of the product, so all sales of a product name the same one."""
+    return product_totals(fact, F.max("supplier_id").alias("supplier_id"))
+
+
 def product_sales(star: Star, totals: DataFrame | None = None) -> DataFrame:
     totals = product_totals(star.fact) if totals is None else totals
     product = star.product.select("product_id", "product_name", "product_category", "product_rating", "product_reviews")
@@ -147,12 +154,12 @@ def finished_months(totals: DataFrame) -> DataFrame:
     return _typed(rows, REPORT_TIME_SALES)
 
 
-def supplier_sales(star: Star) -> DataFrame:
+def supplier_sales(star: Star, totals: DataFrame | None = None) -> DataFrame:
     """Per supplier; the mean product price weighs each sale row once, so the
-    fact is reduced to (supplier, product) pairs and prices are weighted by
-    the pair's row count."""
-    pairs = star.fact.groupBy("supplier_id", "product_id").agg(*_sales_measures())
-    priced = pairs.join(star.product.select("product_id", "product_price"), "product_id")
+    fact is reduced to products and prices are weighted by the product's row
+    count."""
+    totals = supplied_product_totals(star.fact) if totals is None else totals
+    priced = totals.join(star.product.select("product_id", "product_price"), "product_id")
     price = F.col("product_price").cast("decimal(12,2)")
     per_supplier = priced.groupBy("supplier_id").agg(
         F.sum("orders_count").alias("orders_count"),
@@ -224,15 +231,15 @@ def product_quality(star: Star, totals: DataFrame | None = None) -> DataFrame:
 
 
 def all_reports(star: Star, totals: DataFrame | None = None) -> dict[str, DataFrame]:
-    """The six reports by table name; ``totals`` (``product_totals`` of the
-    fact, ideally persisted) is shared by the two product reports."""
-    totals = product_totals(star.fact) if totals is None else totals
+    """The six reports by table name; ``totals`` (``supplied_product_totals`` of the
+    fact, ideally persisted) is shared by the product and supplier reports."""
+    totals = supplied_product_totals(star.fact) if totals is None else totals
     return {
         REPORT_PRODUCT_SALES.name: product_sales(star, totals),
         REPORT_CUSTOMER_SALES.name: customer_sales(star),
         REPORT_TIME_SALES.name: time_sales(star),
         REPORT_STORE_SALES.name: store_sales(star),
-        REPORT_SUPPLIER_SALES.name: supplier_sales(star),
+        REPORT_SUPPLIER_SALES.name: supplier_sales(star, totals),
         REPORT_PRODUCT_QUALITY.name: product_quality(star, totals),
     }
 

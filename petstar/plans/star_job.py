@@ -8,8 +8,8 @@ cuts lineage, so a lost executor never recomputes the star from staging):
    distributed way and written;
 3. the fact: staged rows joined to the written dimensions on 128-bit member
    hashes, numbered by file and row, written;
-4. per-product totals of the written fact (persisted, shared by both product
-   reports and the correlation), the six reports, each checked against its
+4. per-product totals of the written fact (persisted, shared by the product and
+   supplier reports and the correlation), the six reports, each checked against its
    nullability contract before it is written in its sort order;
 5. a run summary of row counts of everything the run holds.
 
@@ -28,10 +28,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petstar.operators.checks import contract_violations
-from petstar.operators.dimensions import CUSTOMER, DIMENSIONS, PRODUCT, STORE, SUPPLIER, DimensionSpec, build_dimension, date_dimension, shared_member_hashes
+from petstar.operators.dimensions import CUSTOMER, DIMENSIONS, PRODUCT, PRODUCT_CATEGORY, STORE, SUPPLIER, DimensionSpec, build_dimension, date_dimension, shared_member_hashes
 from petstar.operators.fact import build_fact, fact_rows
 from petstar.operators.mart import Star
-from petstar.operators.reports import REPORT_OF, all_reports, product_totals
+from petstar.operators.reports import REPORT_OF, all_reports, supplied_product_totals
 from petstar.schemas import REPORT_BY_NAME, REPORTS, STAGING_COLUMNS, STAGING_NAMES
 from petstar.sinks.tables import TableStore
 from petstar.sources.csv_records import LOADED_TABLE, CsvLoad, accepted_rows, file_names
@@ -138,12 +138,19 @@ def single_report(flat: DataFrame, name: str, store: TableStore) -> DataFrame:
     return REPORT_OF[name](Star(fact=rows, date=date_dimension(flat), **dims))
 
 
+#: Dimensions whose columns all are columns of a product.
+NAMED_BY_PRODUCTS = [SUPPLIER, PRODUCT_CATEGORY]
+
+
 def build_and_write_star(flat: DataFrame, store: TableStore) -> Star:
     """Build the seven dimensions (concurrently) and then the fact, writing
-    each; returns the star as stored."""
-    tasks = {spec.name: (lambda spec=spec: _write_dimension(flat, spec, store)) for spec in DIMENSIONS}
+    each; returns the star as stored. Suppliers and categories are found among
+    the written products, which are far fewer than the sales."""
+    tasks = {spec.name: (lambda spec=spec: _write_dimension(flat, spec, store)) for spec in DIMENSIONS if spec not in NAMED_BY_PRODUCTS}
     tasks["date"] = lambda: _write_date_dimension(flat, store)
     built = _in_parallel(tasks)
+    products, _ = built["product"]
+    built |= _in_parallel({spec.name: (lambda spec=spec: _write_dimension(products, spec, store)) for spec in NAMED_BY_PRODUCTS})
     dims: dict[str, DataFrame] = {name: dim for name, (dim, _) in built.items()}
     exact = sorted(name for name, (_, collides) in built.items() if collides)
     store.replace(build_fact(flat, dims, exact), "fact_sales")
@@ -166,7 +173,7 @@ def read_star(store: TableStore) -> Star:
 def write_reports(star: Star, store: TableStore) -> DataFrame:
     """Compute, contract-check and write the six reports; returns the
     recorded violation counts as stored."""
-    totals = product_totals(star.fact).persist(StorageLevel.MEMORY_AND_DISK)
+    totals = supplied_product_totals(star.fact).persist(StorageLevel.MEMORY_AND_DISK)
 
     def checked_write(name: str, report: DataFrame):
         spec = REPORT_BY_NAME[name]

@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from petstar.operators.checks import totals_reconciliation
-from petstar.operators.reports import flat_sales_correlation, rating_sales_correlation
+from petstar.operators.dimensions import PRODUCT_CATEGORY, SUPPLIER
+from petstar.operators.reports import flat_sales_correlation, rating_sales_correlation, supplied_product_totals, supplier_sales
 from petstar.plans import queries as q
 from petstar.plans import star_job
 from petstar.session import new_run_folder
-from petstar.sinks.tables import TableStore
+from petstar.sinks.tables import TableStore, written
 from petstar.sources.staging import read_staging, to_flat
 from petstar.streaming.csv_ingest import start_ingest
 from rows import assert_same_rows
@@ -43,6 +44,23 @@ def test_single_reports_equal_those_of_the_job(spark, data_dir):
     assert totals["report_time_sales"] == 12_345_678_901.25 * reports["report_time_sales"].count()
 
 
+def test_suppliers_and_categories_come_from_products(spark, data_dir, monkeypatch):
+    staging = read_staging(spark, q.staging_path(f"{data_dir}/sf0.001"))
+    unnamed = staging.limit(20).withColumns({c: F.lit(None).cast("string") for c in ("supplier_name", "supplier_email", "pet_category")})
+    flat, store = to_flat(staging.unionByName(unnamed).unionByName(unnamed)), _store(spark)
+    read, build = {}, star_job.build_dimension
+    monkeypatch.setattr(star_job, "build_dimension", lambda rows, spec: read.update({spec.name: rows.inputFiles()}) or build(rows, spec))
+    star = star_job.build_and_write_star(flat, store)
+    for spec, dim in ((SUPPLIER, star.supplier), (PRODUCT_CATEGORY, star.product_category)):
+        assert all("/dim_product/" in file for file in read[spec.name])
+        assert_same_rows(dim.collect(), build(flat, spec).collect())
+
+    totals = written(supplied_product_totals(star.fact), "totals")
+    report = supplier_sales(star, totals)
+    assert not any("/fact_sales/" in file for file in report.inputFiles())
+    assert_same_rows(report.collect(), supplier_sales(star).collect())
+
+
 def test_null_file_name_fails_whatever_is_read(spark, data_dir):
     staging = read_staging(spark, q.staging_path(f"{data_dir}/sf0.001"))
     flat = to_flat(staging.withColumn("source_file", F.lit(None).cast("string")))
